@@ -1,0 +1,19 @@
+import pytest
+
+from haulwise.plans import advances
+from tests.oracle import assert_same, duck
+
+CASES = [
+    (advances.consecutive_runs, advances.CONSECUTIVE_RUNS_SQL),
+    (advances.duration_profile, advances.DURATION_PROFILE_SQL),
+    (advances.advance_facts, advances.ADVANCE_FACTS_SQL),
+    (advances.receivable_balance, advances.RECEIVABLE_BALANCE_SQL),
+    (advances.day_adjustments, advances.DAY_ADJUSTMENTS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_matches_sql(spark, request, which, query, sql):
+    base = request.getfixturevalue(which)
+    assert_same(query(spark, base), duck(base), sql)
