@@ -12,7 +12,10 @@ MAX_PLAUSIBLE_YEAR = 2262
 
 # Change-log timestamps come as 'YYYY-MM-DD HH:MM:SS' or ISO 8601 with a 'T',
 # an optional fraction and an optional trailing 'Z'. Both are local time.
-LOG_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?$"
+# Some ISO values repeat the fraction ('...T07:00:00.000000.000000Z'); the
+# second part carries no information and is ignored.
+LOG_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9}){0,2}Z?$"
+_LOG_TIMESTAMP_PARTS = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(\.\d{1,9})?)"
 
 
 def _col(c) -> Column:
@@ -22,7 +25,8 @@ def _col(c) -> Column:
 def parse_log_timestamp(c) -> Column:
     """Parse a change-log timestamp text to TIMESTAMP_NTZ, or null if it does not parse."""
     text = F.trim(_col(c))
-    normal = F.regexp_replace(F.regexp_replace(text, "Z$", ""), "T", " ")
+    normal = F.concat(F.regexp_extract(text, _LOG_TIMESTAMP_PARTS, 1), F.lit(" "),
+                      F.regexp_extract(text, _LOG_TIMESTAMP_PARTS, 2))
     return F.when(text.rlike(LOG_TIMESTAMP_PATTERN), normal.try_cast("timestamp_ntz"))
 
 
