@@ -1,22 +1,47 @@
-"""Sinks: replace or append catalog tables, the publishing step of every job.
+"""Sinks: replace or append published tables, the last step of every job.
 
-Tables are written through the session catalog, so their location is the
-cluster's warehouse; a replace is atomic per table from a reader's view.
+A published table is a folder under the session's warehouse directory
+(``spark.sql.warehouse.dir``, a shared location on a cluster) registered in
+the catalog as an external table. Writing by path keeps a rerun idempotent
+even when a new session's catalog has not seen the table yet.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def table_path(spark: SparkSession, table: str) -> str:
+    """Folder of a published table under the warehouse directory."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{table}"
+
+
+def _register(spark: SparkSession, table: str, path: str, fmt: str) -> None:
+    if spark.catalog.tableExists(table):
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING {fmt} LOCATION '{path}'")
 
 
 def overwrite_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:
     """Replace ``table`` as a whole with ``df``."""
-    df.write.mode("overwrite").format(fmt).saveAsTable(table)
+    spark = df.sparkSession
+    path = table_path(spark, table)
+    df.write.mode("overwrite").format(fmt).save(path)
+    _register(spark, table, path, fmt)
 
 
 def append_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:
     """Append ``df`` to ``table``, creating it on first use; earlier batches stay."""
-    df.write.mode("append").format(fmt).saveAsTable(table)
+    spark = df.sparkSession
+    path = table_path(spark, table)
+    df.write.mode("append").format(fmt).save(path)
+    _register(spark, table, path, fmt)
+
+
+def read_published(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame:
+    """Read a published table by its folder."""
+    return spark.read.format(fmt).load(table_path(spark, table))
 
 
 def overwrite_path(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
