@@ -18,9 +18,9 @@ def table_path(spark: SparkSession, table: str) -> str:
 
 def _register(spark: SparkSession, table: str, path: str, fmt: str) -> None:
     if spark.catalog.tableExists(table):
-        spark.catalog.refreshTable(table)
+        spark.catalog.refreshTable(f"`{table}`")
     else:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING {fmt} LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{table}` USING {fmt} LOCATION '{path}'")
 
 
 def overwrite_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:
