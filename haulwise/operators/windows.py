@@ -28,21 +28,43 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def runs_of_equal_values(df: DataFrame, part: Sequence[str], order: Sequence[Column],
-                         value: str, run_col: str = "run_no") -> DataFrame:
-    """Number maximal stretches of equal ``value`` per ``part`` in ``order``.
+def runs_of_equal_values(df: DataFrame, part: Sequence[str], order: Sequence[str],
+                         value: str, run_col: str = "run_no", partitions: int | None = None) -> DataFrame:
+    """Number maximal stretches of equal ``value`` per ``part`` in ``order`` (gaps and islands).
 
     A run starts where the value differs from the previous row's (nulls
-    compare equal to each other); ``run_col`` counts runs from 1. Both the lag
-    and the running sum use the same window, so there is one sort.
+    compare equal); ``run_col`` counts runs from 1. ``order`` must be unique
+    within ``part``.
+
+    The rows are range-partitioned on (part, order), so one key holding a
+    third of all rows is cut into many contiguous slices. Each slice numbers
+    its runs locally; a small table of slice boundaries (one row per slice
+    and key) says whether a slice's first row continues the previous
+    slice's last run and how many runs precede the slice.
     """
-    w = Window.partitionBy(*part).orderBy(*_cols(order))
-    starts = F.when(F.lag(value).over(w).eqNullSafe(F.col(value)), 0).otherwise(1)
-    return (
-        df.withColumn("_start", starts)
-        .withColumn(run_col, F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-        .drop("_start")
-    )
+    from haulwise.operators.quantiles import _null_safe_join
+
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys, ords = list(part), _cols(order)
+    ranged = df.repartitionByRange(n, *keys, *ords).withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid", *keys).orderBy(*ords)
+    same = F.lag(value).over(w).eqNullSafe(F.col(value)) & (F.row_number().over(w) > 1)
+    local = (ranged.withColumn("_start", F.when(same, 0).otherwise(1))
+             .withColumn("_cum", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    pos = F.struct(*ords)
+    slices = local.groupBy("_pid", *keys).agg(F.min_by(F.col(value), pos).alias("_first"),
+                                             F.max_by(F.col(value), pos).alias("_last"),
+                                             F.sum("_start").alias("_starts"))
+    by_key = Window.partitionBy(*keys).orderBy("_pid")
+    continues = F.lag("_pid").over(by_key).isNotNull() & F.lag("_last").over(by_key).eqNullSafe(F.col("_first"))
+    slices = (slices.withColumn("_fix", F.when(continues, -1).otherwise(0))
+              .withColumn("_off", F.coalesce(F.sum(F.col("_starts") + F.col("_fix")).over(
+                  by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .select("_pid", *keys, "_fix", "_off"))
+    numbered = _null_safe_join(local, slices, ["_pid", *keys])
+    return (numbered.withColumn(run_col, (F.col("_off") + F.col("_fix") + F.col("_cum")).cast("int"))
+            .drop("_pid", "_start", "_cum", "_fix", "_off"))
 
 
 def first_last_non_null(df: DataFrame, keys: Sequence[str], order: Sequence[Column],

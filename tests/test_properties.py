@@ -182,3 +182,19 @@ def test_volume_forecast_shape(spark, sf001):
                                       read_table(spark, sf001, "company_addresses")).toPandas()
     assert (df.groupby("state").size() == 365).all()
     assert (df.predicted >= 0).all() and (df.error > 0).all()
+
+
+@pytest.mark.parametrize("parts", [1, 3, 8, 17])
+def test_runs_do_not_depend_on_slices(spark, sf001, parts):
+    from haulwise.operators.windows import runs_of_equal_values
+    from pyspark.sql import Window
+
+    fr = read_table(spark, sf001, "freights").filter("type = 1 AND driver_id IS NOT NULL") \
+        .select("id", "driver_id", "company_id", "start_at")
+    got = runs_of_equal_values(fr, ["driver_id"], ["start_at", "id"], "company_id", partitions=parts)
+    w = Window.partitionBy("driver_id").orderBy("start_at", "id")
+    start = F.when(F.lag("company_id").over(w).eqNullSafe(F.col("company_id")), 0).otherwise(1)
+    want = fr.withColumn("_s", start).withColumn(
+        "run_no", F.sum("_s").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")).drop("_s")
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+    assert got.count() == want.count()
