@@ -308,6 +308,9 @@ FROM r, m
 """
 
 
+FLAG_KEYS = ["weekday", "desc_key", "company_id", "driver_id"]
+
+
 def build_reliability_grades(claims: DataFrame) -> DataFrame:
     """Reliability index 0 (most suspect) .. 1000 from a six-letter grade code per claim.
 
@@ -318,20 +321,37 @@ def build_reliability_grades(claims: DataFrame) -> DataFrame:
     descending (the most F-heavy first); the zero-based dense rank scaled to
     0..1000 is the index, and a single distinct code scores 1000. Claims
     where x cannot be computed get grade A and no flags.
+
+    Both grades come from one quantile pass over a stacked (measure, value)
+    frame, and the four percentile flags from one pass over stacked
+    (key name, key value) groups, so the claims are shuffled a fixed number
+    of times whatever the number of grades and flags.
     """
     x = F.log(F.pow(F.col("amount"), 2) / (F.col("contract_value") * F.col("contract_days") + 1) + 10)
     base = claims.select(
         "id", "company_id", "driver_id", "amount", "weekday",
         F.sha2(F.col("description"), 256).alias("desc_key"),
         F.when(~F.isnan(x), x).alias("x"))
-    graded = grade_by_quantiles(grade_by_quantiles(base, "x", "gx"), "amount", "ga")
-    flags = []
-    for key in ["weekday", "desc_key", "company_id", "driver_id"]:
-        p99 = group_quantiles(base, [key], "x", {f"p_{key}": 0.99}).drop("n")
-        graded = _null_safe_join(graded, p99, [key], "left")
-        flags.append(F.when(F.col("x") > F.col(f"p_{key}"), "F").otherwise("A"))
-    code = F.concat(F.coalesce("gx", F.lit("A")), F.coalesce("ga", F.lit("A")), *flags)
-    coded = graded.select("id", "company_id", "driver_id", code.alias("code"))
+    probs = {f"e{i}": q for i, q in enumerate(GRADE_QUANTILES)}
+    measures = base.select("id", F.explode(F.array(
+        F.struct(F.lit("gx").alias("m"), F.col("x").alias("v")),
+        F.struct(F.lit("ga").alias("m"), F.col("amount").cast("double").alias("v")))).alias("s")).select("id", "s.*")
+    edges = group_quantiles(measures, ["m"], "v", probs).drop("n")
+    below = sum(F.when(F.col("v") > F.col(f"e{i}"), 1).otherwise(0) for i in range(1, 6))
+    letters = (measures.join(edges, "m", "left")
+               .withColumn("letter", F.when(F.col("v").isNotNull(), F.substring(F.lit(GRADES), below + 1, 1))))
+    keyed = base.select("id", "x", F.explode(F.array(*[
+        F.struct(F.lit(k).alias("k"), F.col(k).cast("string").alias("kv")) for k in FLAG_KEYS])).alias("s")) \
+        .select("id", "x", "s.*")
+    p99 = group_quantiles(keyed, ["k", "kv"], "x", {"p99": 0.99}).drop("n")
+    flags = _null_safe_join(keyed, p99, ["k", "kv"], "left").withColumn(
+        "letter", F.when(F.col("x") > F.col("p99"), "F").otherwise("A"))
+    parts = (letters.select("id", F.col("m").alias("part"), "letter")
+             .unionByName(flags.select("id", F.col("k").alias("part"), "letter")))
+    order = ["gx", "ga", *FLAG_KEYS]
+    per = parts.groupBy("id").agg(*[F.max(F.when(F.col("part") == p, F.col("letter"))).alias(p) for p in order])
+    code = F.concat(*[F.coalesce(F.col(p), F.lit("A")) for p in order])
+    coded = base.select("id", "company_id", "driver_id").join(per.select("id", code.alias("code")), "id")
     ranked = dense_rank_desc(coded, ["code"], "r").withColumn("r", F.col("r") - 1)
     top = ranked.agg(F.max("r").alias("m"))
     score = F.when(F.col("m") > 0, F.floor(1000 * F.col("r") / F.col("m"))).otherwise(1000)
