@@ -19,11 +19,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulwise.operators.scalars import attach_scalars
+
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` treating null keys as equal (a null group is a group)."""
+    """Join on ``keys`` treating null keys as equal (a null group is a group).
+
+    Without keys, ``right`` is a whole-frame aggregate (exactly one row); its
+    values are attached as scalar subqueries instead of a join.
+    """
     if not keys:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
+        return attach_scalars(left, right)
     r = right
     for k in keys:
         r = r.withColumnRenamed(k, f"_r_{k}")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from haulwise.functions.time import completed_months, completed_years, hours_between
 from haulwise.functions.text import tier_label
+from haulwise.operators.scalars import attach_scalars
 from haulwise.operators.schema import conform
 from haulwise.operators.windows import runs_of_equal_values
 from haulwise.sources.tables import Tables
@@ -99,7 +100,7 @@ def build_duration_profile(freights: DataFrame) -> DataFrame:
         (F.count(F.when(measured & days.between(7, 15), 1)) / F.count(F.when(measured, 1))).alias("share_7_15"),
         (F.count(F.when(measured & (days > 15), 1)) / F.count(F.when(measured, 1))).alias("share_over_15"),
     )
-    return runs.crossJoin(shares).select(
+    return attach_scalars(runs, shares).select(
         "runs", "run_share_over_7", "run_share_over_15", "contracts_in_runs", "contracts",
         "share_under_7", "share_7_15", "share_over_15")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from haulwise.functions.geo import haversine_km
 from haulwise.functions.text import blank_to_null, label_from, trim_upper
 from haulwise.functions.time import iso_weekday, plausible_year, ten_day_start
+from haulwise.operators.scalars import attach_scalars
 from haulwise.operators.schema import conform
 from haulwise.sources.tables import Tables
 
@@ -372,7 +373,7 @@ def build_compare_distributions(freights: DataFrame, as_of: dt.date = dt.date(20
                        F.count(F.when(F.col("w") == "b", 1)).alias("sb"))
     pct_a = F.coalesce(100.0 * F.col("na") / F.nullif(F.col("sa"), F.lit(0)), F.lit(0.0))
     pct_b = F.coalesce(100.0 * F.col("nb") / F.nullif(F.col("sb"), F.lit(0)), F.lit(0.0))
-    return (per.crossJoin(sizes).select("type", pct_a.alias("pct_a"), pct_b.alias("pct_b"))
+    return (attach_scalars(per, sizes).select("type", pct_a.alias("pct_a"), pct_b.alias("pct_b"))
             .withColumn("diff", F.col("pct_a") - F.col("pct_b")))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulwise.operators.quantiles import _null_safe_join, dense_rank_desc, group_quantiles
+from haulwise.operators.scalars import attach_scalars
 from haulwise.operators.schema import conform
 from haulwise.sources.sinks import append_table, overwrite_table
 from haulwise.sources.tables import Tables
@@ -290,7 +291,7 @@ def build_dense_rank_index(freights: DataFrame) -> DataFrame:
     ranked = dense_rank_desc(per, ["contracts"], "r").withColumn("r", F.col("r") - 1)
     top = ranked.agg(F.max("r").alias("m"))
     index = F.when(F.col("m") > 0, F.floor(1000 * F.col("r") / F.col("m"))).otherwise(0)
-    return ranked.crossJoin(top).select("company_id", "contracts", index.cast("int").alias("index"))
+    return attach_scalars(ranked, top).select("company_id", "contracts", index.cast("int").alias("index"))
 
 
 def dense_rank_index(spark: SparkSession, base: str) -> DataFrame:
@@ -355,8 +356,8 @@ def build_reliability_grades(claims: DataFrame) -> DataFrame:
     ranked = dense_rank_desc(coded, ["code"], "r").withColumn("r", F.col("r") - 1)
     top = ranked.agg(F.max("r").alias("m"))
     score = F.when(F.col("m") > 0, F.floor(1000 * F.col("r") / F.col("m"))).otherwise(1000)
-    return ranked.crossJoin(top).select(F.col("id").alias("claim_id"), "company_id", "driver_id", "code",
-                                        score.cast("int").alias("reliability_score"))
+    return attach_scalars(ranked, top).select(F.col("id").alias("claim_id"), "company_id", "driver_id", "code",
+                                              score.cast("int").alias("reliability_score"))
 
 
 def reliability_score_job(spark: SparkSession, base: str, table: str = "grade_reliability_scores") -> DataFrame:

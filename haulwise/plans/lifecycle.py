@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulwise.functions.time import hours_between, parse_log_long, parse_log_timestamp, plausible_year
+from haulwise.operators.scalars import attach_scalars
 from haulwise.operators.schema import conform
 from haulwise.plans.facts import dedup_change_log
 from haulwise.sources.sinks import overwrite_table
@@ -337,8 +338,8 @@ def build_postponement_funnel(post: DataFrame, histories: DataFrame) -> DataFram
                     F.coalesce("had_selection", F.lit(False)).alias("had_selection"),
                     F.trunc(F.to_date("first_move_at"), "month").alias("month")))
     months = rows.agg(F.count_distinct("month").alias("months"))
-    return (rows.groupBy("type", "had_application", "had_selection").agg(F.count(F.lit(1)).alias("contracts"))
-            .crossJoin(months).withColumn("monthly_mean", F.col("contracts") / F.col("months")))
+    per = rows.groupBy("type", "had_application", "had_selection").agg(F.count(F.lit(1)).alias("contracts"))
+    return attach_scalars(per, months).withColumn("monthly_mean", F.col("contracts") / F.col("months"))
 
 
 def postponement_funnel(spark: SparkSession, base: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from haulwise.functions.text import trim_upper
 from haulwise.functions.time import iso_weekday, plausible_year
+from haulwise.operators.scalars import attach_scalars
 from haulwise.operators.schema import conform
 from haulwise.sources.sinks import overwrite_table
 from haulwise.sources.tables import Tables
@@ -39,7 +40,7 @@ def build_daily_volume(freights: DataFrame, visits: DataFrame, addresses: DataFr
     origin = addresses.select(F.col("id").alias("origin"), trim_upper("state").alias("state"))
     fs = f.select(F.col("id").alias("freight_id"), "origin", "created_at").join(origin, "origin")
     states = fs.select("state").filter(F.col("state").isNotNull()).distinct()
-    grid = states.crossJoin(bounds).select("state", F.explode(F.sequence("lo", "hi")).alias("date"))
+    grid = attach_scalars(states, bounds).select("state", F.explode(F.sequence("lo", "hi")).alias("date"))
     contracts = fs.groupBy("state", F.to_date("created_at").alias("date")).agg(F.count(F.lit(1)).alias("contracts"))
     freight_state = freights.select(F.col("id").alias("freight_id"), "origin").join(origin, "origin")
     apps = (visits.filter(F.col("candidate_at").isNotNull()).distinct()
@@ -320,7 +321,7 @@ def build_curve_weighted_volume(freights: DataFrame, shift_days: int = 364) -> D
     cell = [F.dayofweek("created_at").alias("weekday"), F.hour("created_at").alias("hour")]
     f = freights.filter(plausible_year("created_at"))
     total = f.agg(F.count(F.lit(1)).alias("total"))
-    curve = (f.groupBy(*cell).agg(F.count(F.lit(1)).alias("n")).crossJoin(total)
+    curve = (attach_scalars(f.groupBy(*cell).agg(F.count(F.lit(1)).alias("n")), total)
              .select("weekday", "hour", (F.col("n") / F.col("total")).alias("w")))
     rows = f.select(*cell, F.to_date(F.col("created_at") + F.expr(f"INTERVAL {shift_days} DAYS")).alias("date"),
                     "contract_days")
@@ -376,7 +377,7 @@ def build_volume_regressor(freights: DataFrame, seed: int = 42) -> DataFrame:
     scored = scored.withColumn("predicted", F.greatest(F.col("prediction"), F.lit(0.0)))
     err = scored.agg(F.avg(F.pow(F.col("predicted") - F.col("label"), 2)).alias("mse"),
                      F.avg(F.abs(F.col("predicted") - F.col("label"))).alias("mae"))
-    return scored.select("date", "actual", "predicted").crossJoin(err)
+    return attach_scalars(scored.select("date", "actual", "predicted"), err)
 
 
 def volume_regressor(spark: SparkSession, base: str) -> DataFrame:
