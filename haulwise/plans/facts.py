@@ -101,7 +101,7 @@ def build_reimbursement_facts(reimbursements: DataFrame, freights: DataFrame) ->
                     "contract_days", iso_weekday("created_at").alias("weekday"),
                     F.coalesce("type", F.lit("")).alias("type"),
                     F.coalesce("description", F.lit("")).alias("description"),
-                    "created_at", "decided_at"))
+                    "created_at", "decided_at", "updated_at"))
 
 
 REIMBURSEMENT_FACTS_COLUMNS = ("id bigint, contract_id bigint, company_id bigint, driver_id bigint, amount double, "

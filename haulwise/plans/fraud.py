@@ -371,3 +371,105 @@ def reliability_score_job(spark: SparkSession, base: str, table: str = "grade_re
                          stamp.alias("created_at"), stamp.alias("updated_at"))
     append_table(rows, table)
     return spark.table(table).filter(F.col("created_at") == stamp).drop("created_at", "updated_at")
+
+
+# Whole days are counted from this date when measuring the gaps between a
+# carrier's decided claims.
+FLOW_EPOCH = dt.date(2000, 1, 1)
+
+
+def _finite_or_zero(c: F.Column) -> F.Column:
+    """The value, or 0 where it is null, NaN or infinite."""
+    return F.when(c.isNull() | F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(0.0)).otherwise(c)
+
+
+def build_reliability_flow(claims: DataFrame) -> DataFrame:
+    """Reliability index 0 (most suspect) .. 1000 from the flow of money per carrier and per claim.
+
+    A carrier's intensity is mean(amount)^2 / (mean(contract value) * mean gap
+    in whole days between its claims); a claim's intensity is amount^2 /
+    (contract value * contract days). Each energy is its intensity squared
+    times the claim count of the carrier, or of the driver for the claim's
+    term. The score is ln of the mean of both energies, min-max scaled over
+    all claims and flipped so that 1000 is the most reliable; a single
+    distinct score gives 1000. Missing amounts and values count as 0, and any
+    term that cannot be computed (a zero divisor, ln 0) becomes 0.
+
+    The mean gap of sorted days is (last - first) / (n - 1), so carriers need
+    only plain aggregates (combined map-side, whatever a carrier's size), and
+    the two per-entity tables are joined back by key; the extremes are
+    scalar subqueries.
+    """
+    epoch = F.lit(dt.datetime.combine(FLOW_EPOCH, dt.time())).cast("timestamp_ntz")
+    c = claims.select(
+        F.col("id").alias("claim_id"), "company_id", "driver_id", "contract_days",
+        F.coalesce(F.col("amount"), F.lit(0.0)).alias("amount"),
+        F.coalesce(F.col("contract_value"), F.lit(0.0)).alias("contract_value"),
+        F.floor(F.timestamp_diff("MICROSECOND", epoch, F.col("updated_at")) / F.lit(86_400_000_000)).alias("day"))
+    carriers = c.groupBy("company_id").agg(
+        F.count(F.lit(1)).alias("carrier_claims"), F.avg("amount").alias("mean_amount"),
+        F.avg("contract_value").alias("mean_value"),
+        F.try_divide(F.max("day") - F.min("day"), F.count("day") - 1).alias("mean_gap"))
+    carrier_i = _finite_or_zero(F.try_divide(F.pow("mean_amount", 2), F.col("mean_value") * F.col("mean_gap")))
+    carriers = carriers.select("company_id", "carrier_claims", carrier_i.alias("carrier_intensity"))
+    drivers = c.groupBy("driver_id").agg(F.count(F.lit(1)).alias("driver_claims"))
+    claim_i = _finite_or_zero(F.try_divide(F.pow("amount", 2), F.col("contract_value") * F.col("contract_days")))
+    joined = _null_safe_join(c.join(carriers, "company_id"), drivers, ["driver_id"])
+    carrier_e = _finite_or_zero(F.pow("carrier_intensity", 2) * F.col("carrier_claims"))
+    claim_e = _finite_or_zero(F.pow(F.col("claim_intensity"), 2) * F.col("driver_claims"))
+    mean_e = (carrier_e + claim_e) / 2
+    scored = (joined.withColumn("claim_intensity", claim_i)
+              .select("claim_id", "company_id", "driver_id", "carrier_intensity", "claim_intensity",
+                      ((F.col("carrier_intensity") + F.col("claim_intensity")) / 2).alias("intensity"),
+                      F.when(mean_e > 0, _finite_or_zero(F.ln(mean_e))).otherwise(F.lit(0.0)).alias("energy")))
+    extremes = scored.agg(F.min("energy").alias("lo"), F.max("energy").alias("hi"))
+    span = F.col("hi") - F.col("lo")
+    index = F.when(span > 0, 1000 - 1000 * (F.col("energy") - F.col("lo")) / span).otherwise(F.lit(1000.0))
+    return attach_scalars(scored, extremes).withColumn("flow_index", index).drop("lo", "hi")
+
+
+RELIABILITY_FLOW_COLUMNS = ("claim_id bigint, company_id bigint, driver_id bigint, carrier_intensity double, "
+                            "claim_intensity double, intensity double, energy double, flow_index double")
+
+
+def reliability_flow_score(spark: SparkSession, base: str) -> DataFrame:
+    """Score every decided claim 0..1000 on the flow of money of its carrier and of the claim itself."""
+    t = Tables(spark, base)
+    return conform(build_reliability_flow(build_reimbursement_facts(t.reimbursements, t.freights)),
+                   RELIABILITY_FLOW_COLUMNS)
+
+
+RELIABILITY_FLOW_SQL = """
+WITH c AS (
+  SELECT r.id AS claim_id, f.company_id, f.driver_id, f.contract_days,
+         coalesce(r.amount / 100, 0.0) AS amount, coalesce(f.price / 100, 0.0) AS contract_value,
+         floor(epoch(r.updated_at - TIMESTAMP '2000-01-01') / 86400) AS day
+  FROM reimbursements r JOIN freights f ON f.id = r.freight_id WHERE r.decided_at IS NOT NULL),
+k AS (
+  SELECT company_id, count(*) AS carrier_claims, avg(amount) AS mean_amount, avg(contract_value) AS mean_value,
+         CASE WHEN count(day) > 1 THEN (max(day) - min(day)) / (count(day) - 1) END AS mean_gap
+  FROM c GROUP BY company_id),
+ki AS (
+  SELECT company_id, carrier_claims,
+         CASE WHEN mean_value * mean_gap <> 0 THEN mean_amount * mean_amount / (mean_value * mean_gap) ELSE 0.0 END
+           AS carrier_intensity
+  FROM k),
+d AS (SELECT driver_id, count(*) AS driver_claims FROM c GROUP BY driver_id),
+s AS (
+  SELECT c.claim_id, c.company_id, c.driver_id, ki.carrier_intensity, ki.carrier_claims, d.driver_claims,
+         CASE WHEN c.contract_value * c.contract_days <> 0
+              THEN c.amount * c.amount / (c.contract_value * c.contract_days) ELSE 0.0 END AS claim_intensity
+  FROM c JOIN ki ON ki.company_id = c.company_id JOIN d ON d.driver_id IS NOT DISTINCT FROM c.driver_id),
+e AS (
+  SELECT claim_id, company_id, driver_id, carrier_intensity, claim_intensity,
+         (carrier_intensity + claim_intensity) / 2 AS intensity,
+         (carrier_intensity * carrier_intensity * carrier_claims
+          + claim_intensity * claim_intensity * driver_claims) / 2 AS mean_e
+  FROM s),
+g AS (SELECT *, CASE WHEN mean_e > 0 THEN ln(mean_e) ELSE 0.0 END AS energy FROM e)
+SELECT claim_id, company_id, driver_id, carrier_intensity, claim_intensity, intensity, energy,
+       CASE WHEN max(energy) OVER () > min(energy) OVER ()
+            THEN 1000 - 1000 * (energy - min(energy) OVER ()) / (max(energy) OVER () - min(energy) OVER ())
+            ELSE 1000.0 END AS flow_index
+FROM g
+"""

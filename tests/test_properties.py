@@ -198,3 +198,57 @@ def test_runs_do_not_depend_on_slices(spark, sf001, parts):
         "run_no", F.sum("_s").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")).drop("_s")
     assert got.select(*want.columns).exceptAll(want).count() == 0
     assert got.count() == want.count()
+
+
+def _flow_brute_force(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The flow score step by step in pandas: sorted day gaps, group means, inf and NaN to 0."""
+    df = pdf.copy()
+    df["day"] = (df["updated_at"] - pd.Timestamp("2000-01-01")).dt.days.astype(float)
+    df[["amount", "contract_value"]] = df[["amount", "contract_value"]].fillna(0.0)
+    df = df.sort_values(["company_id", "day"])
+    df["gap"] = df.groupby("company_id")["day"].diff()
+    carrier = df.groupby("company_id").agg(mean_gap=("gap", "mean"), mean_amount=("amount", "mean"),
+                                           mean_value=("contract_value", "mean"), n=("claim_id", "size"))
+    carrier["mean_gap"] = carrier["mean_gap"].fillna(0.0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        carrier["ci"] = carrier["mean_amount"] ** 2 / (carrier["mean_value"] * carrier["mean_gap"])
+        df["di"] = df["amount"] ** 2 / (df["contract_value"] * df["contract_days"])
+    df["dn"] = df.groupby(df["driver_id"].fillna(-1))["claim_id"].transform("size")
+    df = df.join(carrier[["ci", "n"]], on="company_id")
+    df[["ci", "di"]] = df[["ci", "di"]].replace([np.inf, -np.inf], np.nan).fillna(0.0)
+    e = (df["ci"] ** 2 * df["n"] + df["di"] ** 2 * df["dn"]) / 2
+    with np.errstate(divide="ignore"):
+        df["energy"] = np.log(e).replace([np.inf, -np.inf], np.nan).fillna(0.0)
+    lo, hi = df["energy"].min(), df["energy"].max()
+    df["flow_index"] = 1000 - 1000 * (df["energy"] - lo) / (hi - lo) if hi > lo else 1000.0
+    return df.set_index("claim_id")
+
+
+def test_reliability_flow_matches_brute_force_with_odd_rows(spark):
+    t0 = dt.datetime(2024, 3, 1, 10)
+    rows = [
+        # claim_id, company, driver, amount, contract value, days, updated_at
+        (1, 10, 100, 120.0, 900.0, 3.0, t0),
+        (2, 10, 100, 80.0, 900.0, 3.0, t0 + dt.timedelta(days=4, hours=20)),
+        (3, 10, 101, None, 500.0, 2.0, t0 + dt.timedelta(days=9)),
+        (4, 10, None, 300.0, 700.0, 0.0, t0 + dt.timedelta(days=9, hours=1)),
+        (5, 20, 102, 50.0, None, 1.0, t0),                   # lone claim of its carrier
+        (6, 30, 103, 40.0, 400.0, None, t0),                 # two claims on the same day
+        (7, 30, 103, 60.0, 400.0, 4.0, t0 + dt.timedelta(hours=3)),
+        (8, 40, None, 1000.0, 2000.0, 5.0, t0 - dt.timedelta(days=30)),
+        (9, 40, 100, 10.0, 2000.0, 5.0, t0 + dt.timedelta(days=60)),
+    ]
+    schema = ("id long, company_id long, driver_id long, amount double, contract_value double, "
+              "contract_days double, updated_at timestamp_ntz")
+    got = {r["claim_id"]: r for r in fraud.build_reliability_flow(spark.createDataFrame(rows, schema)).collect()}
+    pdf = pd.DataFrame(rows, columns=["claim_id", "company_id", "driver_id", "amount", "contract_value",
+                                      "contract_days", "updated_at"])
+    want = _flow_brute_force(pdf)
+    assert set(got) == set(want.index)
+    for cid, r in got.items():
+        assert math.isclose(r["carrier_intensity"], want.loc[cid, "ci"], rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(r["claim_intensity"], want.loc[cid, "di"], rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(r["energy"], want.loc[cid, "energy"], rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(r["flow_index"], want.loc[cid, "flow_index"], rel_tol=1e-9, abs_tol=1e-6)
+    assert min(r["flow_index"] for r in got.values()) == 0.0
+    assert max(r["flow_index"] for r in got.values()) == 1000.0
