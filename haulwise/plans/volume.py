@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from haulwise.functions.text import trim_upper
 from haulwise.functions.time import iso_weekday, plausible_year
+from haulwise.operators.polyfit import fit_polynomial, polynomial_value
 from haulwise.operators.scalars import attach_scalars
 from haulwise.operators.schema import conform
 from haulwise.sources.sinks import overwrite_table
@@ -384,3 +385,67 @@ def volume_regressor(spark: SparkSession, base: str) -> DataFrame:
     """Daily contract count learned from day index, month and weekday, with holdout errors."""
     return conform(build_volume_regressor(Tables(spark, base).freights),
                    "date date, actual bigint, predicted double, mse double, mae double")
+
+
+POLY_DEGREE = 7
+PROJECTION_DAYS = 364  # 52 weeks, so a copied contract keeps its weekday
+DAY_ZERO = dt.date(2000, 1, 1)
+
+
+def _day_index(date: F.Column) -> F.Column:
+    return F.datediff(date, F.lit(DAY_ZERO)).cast("double")
+
+
+def build_polynomial_trend(freights: DataFrame, addresses: DataFrame, degree: int = POLY_DEGREE) -> DataFrame:
+    """Per state, a least-squares polynomial of ``degree`` through the daily contract counts.
+
+    The fit uses the dates with at least one contract, as the counts are
+    observed; every such date gets its count and the fitted value.
+    """
+    daily = (contracts_by_state(freights, addresses)
+             .groupBy("state", F.to_date("created_at").alias("date")).agg(F.count(F.lit(1)).alias("contracts"))
+             .withColumn("t", _day_index(F.col("date"))))
+    fit = fit_polynomial(daily, ["state"], "t", "contracts", degree)
+    return polynomial_value(fit, daily, ["state"], {"fitted": F.col("t")}).drop("t")
+
+
+def polynomial_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Daily contracts per state with a degree-7 polynomial trend through them."""
+    t = Tables(spark, base)
+    return conform(build_polynomial_trend(t.freights, t.company_addresses),
+                   "state string, date date, contracts bigint, fitted double")
+
+
+def build_polynomial_projection(freights: DataFrame, degree: int = POLY_DEGREE,
+                                days: int = PROJECTION_DAYS) -> DataFrame:
+    """Next period's daily volume as last period's contracts, re-weighted by a polynomial trend.
+
+    A polynomial of ``degree`` is fitted to the daily contract counts. Every
+    contract created in the last ``days`` before the newest one is copied
+    ``days`` later with weight trend(new date) / trend(newest date); the
+    history keeps weight 1. Per date: history rows, projected rows, their
+    summed weight and the trend.
+    """
+    f = freights.filter(plausible_year("created_at")).select("created_at")
+    daily = (f.groupBy(F.to_date("created_at").alias("date")).agg(F.count(F.lit(1)).alias("contracts"))
+             .withColumn("t", _day_index(F.col("date"))))
+    fit = fit_polynomial(daily, [], "t", "contracts", degree)
+    newest = f.agg(F.max("created_at").alias("_newest"))
+    shift = F.make_dt_interval(F.lit(days))
+    recent = (attach_scalars(f, newest).filter(F.col("created_at") >= F.col("_newest") - shift)
+              .select(F.to_date(F.col("created_at") + shift).alias("date"), F.to_date("_newest").alias("_last")))
+    copies = polynomial_value(fit, recent, [], {"_trend": _day_index(F.col("date")),
+                                                "_base": _day_index(F.col("_last"))})
+    copies = copies.select("date", F.lit(0).alias("h"), F.lit(1).alias("p"),
+                           F.try_divide(F.col("_trend"), F.col("_base")).alias("w"))
+    history = f.select(F.to_date("created_at").alias("date"), F.lit(1).alias("h"), F.lit(0).alias("p"),
+                       F.lit(1.0).alias("w"))
+    per_day = history.unionByName(copies).groupBy("date").agg(
+        F.sum("h").alias("history"), F.sum("p").alias("projected"), F.sum("w").alias("weight"))
+    return polynomial_value(fit, per_day, [], {"trend": _day_index(F.col("date"))})
+
+
+def polynomial_projection(spark: SparkSession, base: str) -> DataFrame:
+    """Daily volume of the next 52 weeks projected from the last 52 under a degree-7 trend."""
+    return conform(build_polynomial_projection(Tables(spark, base).freights),
+                   "date date, history bigint, projected bigint, weight double, trend double")

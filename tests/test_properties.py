@@ -252,3 +252,45 @@ def test_reliability_flow_matches_brute_force_with_odd_rows(spark):
         assert math.isclose(r["flow_index"], want.loc[cid, "flow_index"], rel_tol=1e-9, abs_tol=1e-6)
     assert min(r["flow_index"] for r in got.values()) == 0.0
     assert max(r["flow_index"] for r in got.values()) == 1000.0
+
+
+def test_polynomial_fit_matches_numpy_polyfit_with_extrapolation(spark):
+    from haulwise.operators.polyfit import fit_polynomial, polynomial_value
+
+    rng = np.random.default_rng(11)
+    rows = []
+    for key, n in (("a", 40), ("b", 25)):
+        for t in rng.choice(np.arange(700, 1200), n, replace=False):
+            rows.append((key, float(t), float(5 + 0.01 * t + rng.normal()) if rng.random() > 0.05 else None))
+    rows += [("c", 900.0, 4.0), ("c", None, 3.0)]  # one usable point; a row without t
+    df = spark.createDataFrame(rows, "k string, t double, y double")
+    fit = fit_polynomial(df, ["k"], "t", "y", 3)
+    probe = spark.createDataFrame([(k, t) for k in "abc" for t in (650.0, 800.0, 1100.0, 1300.0)], "k string, t double")
+    got = {(r["k"], r["t"]): r["v"] for r in polynomial_value(fit, probe, ["k"], {"v": F.col("t")}).collect()}
+    pdf = pd.DataFrame(rows, columns=["k", "t", "y"]).dropna()
+    for key in "ab":
+        part = pdf[pdf.k == key]
+        poly = np.poly1d(np.polyfit(part.t.to_numpy(), part.y.to_numpy(), 3))
+        for t in (650.0, 800.0, 1100.0, 1300.0):
+            assert math.isclose(got[(key, t)], poly(t), rel_tol=1e-6, abs_tol=1e-6)
+    assert all(math.isclose(got[("c", t)], 4.0) for t in (650.0, 800.0, 1100.0, 1300.0))
+
+
+def test_polynomial_projection_weights_copies_by_the_trend(spark):
+    base = dt.datetime(2024, 1, 1, 9)
+    # Made-up contracts: counts grow linearly with the day, so a degree-1 trend is exact.
+    rows = [(i * 100 + j, base + dt.timedelta(days=i)) for i in range(10) for j in range(i + 1)]
+    freights = spark.createDataFrame(rows, "id long, created_at timestamp_ntz")
+    out = {r["date"]: r for r in volume.build_polynomial_projection(freights, degree=1, days=4).collect()}
+    last = (base + dt.timedelta(days=9)).date()
+    for i in range(10):
+        day = (base + dt.timedelta(days=i)).date()
+        assert out[day]["history"] == i + 1
+        assert math.isclose(out[day]["trend"], i + 1, rel_tol=1e-9)
+    for i in range(5, 10):  # copied days 5..9 land on days 9..13
+        day = (base + dt.timedelta(days=i + 4)).date()
+        want_w = (i + 1) * (i + 4 + 1) / 10
+        copies = i + 1
+        hist = 10 if day == last else 0
+        assert out[day]["projected"] == copies
+        assert math.isclose(out[day]["weight"], hist + want_w, rel_tol=1e-9)
