@@ -92,3 +92,21 @@ def label_from(mapping: dict, c) -> Column:
         return F.lit(None).cast("string")
     m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
     return F.try_element_at(m, _col(c))
+
+
+# ANSI terminal escapes: a one-character escape, or a control sequence with
+# parameter and intermediate bytes.
+ANSI_ESCAPE = r"\x1B(?:[@-Z\\-_]|\[[0-?]*[ -/]*[@-~])"
+# Line breaks as Python's str.splitlines counts them.
+LINE_BREAK = "\r\n|[\n\r\u000b\u000c\u001c\u001d\u001e\u0085  ]"
+
+
+def clean_console_text(c) -> Column:
+    """Console output without ANSI escapes and without blank lines, lines joined by newlines."""
+    lines = F.split(F.regexp_replace(_col(c), ANSI_ESCAPE, ""), LINE_BREAK)
+    return F.array_join(F.filter(lines, lambda line: ~line.rlike(r"(?U)^\s*$")), "\n")
+
+
+def fenced_blocks(c, lang: str) -> Column:
+    """Bodies of the fenced ```lang blocks in a text, in order; case-insensitive, spanning lines."""
+    return F.regexp_extract_all(_col(c), F.lit(rf"(?is)```{lang}\s+(.*?)```"), 1)

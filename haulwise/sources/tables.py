@@ -62,6 +62,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "ratings": _schema(
         ("freight_id", L), ("driver_id", L), ("company_id", L), ("rater", S), ("rating", I),
         ("created_at", TS)),
+    "conversations": _schema(("conv_id", L), ("turn", L), ("role", S), ("text", S)),
 }
 
 
@@ -85,6 +86,10 @@ class Tables:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
 
+    @cached_property
+    def conversations(self) -> DataFrame:
+        return self.table("conversations")
+
     @cached_property
     def companies(self) -> DataFrame:
         return self.table("companies")
