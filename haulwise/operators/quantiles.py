@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulwise.operators.scalars import attach_scalars
+from haulwise.session import computed_once
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -52,7 +53,7 @@ def cumulative_counts(counts: DataFrame, keys: Sequence[str], value: str, count:
     """
     spark = counts.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(parts, *keys, value).withColumn("_pid", F.spark_partition_id())
+    ranged = computed_once(counts.repartitionByRange(parts, *keys, value).withColumn("_pid", F.spark_partition_id()))
     totals = ranged.groupBy("_pid", *keys).agg(F.sum(count).alias("_t"))
     by_key = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
     offsets = (totals

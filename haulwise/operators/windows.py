@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulwise.session import computed_once
+
 
 def _cols(names: Sequence) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
@@ -47,7 +49,7 @@ def runs_of_equal_values(df: DataFrame, part: Sequence[str], order: Sequence[str
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys, ords = list(part), _cols(order)
-    ranged = df.repartitionByRange(n, *keys, *ords).withColumn("_pid", F.spark_partition_id())
+    ranged = computed_once(df.repartitionByRange(n, *keys, *ords).withColumn("_pid", F.spark_partition_id()))
     w = Window.partitionBy("_pid", *keys).orderBy(*ords)
     same = F.lag(value).over(w).eqNullSafe(F.col(value)) & (F.row_number().over(w) > 1)
     local = (ranged.withColumn("_start", F.when(same, 0).otherwise(1))
@@ -91,3 +93,44 @@ def running_totals(df: DataFrame, part: Sequence[str], order: Sequence[Column],
     for new, src in columns.items():
         df = df.withColumn(new, F.sum(src).over(w))
     return df
+
+
+def neighbour_values(df: DataFrame, part: Sequence[str], order: Sequence, columns: Sequence[str],
+                     direction: str = "previous", prefix: str | None = None,
+                     partitions: int | None = None) -> DataFrame:
+    """Add the value of each of ``columns`` on the previous (or next) row of the same ``part``.
+
+    The result column is ``<prefix><column>`` (prefix ``prev_`` or ``next_``),
+    null on a key's first (or last) row. ``order`` should be unique within
+    ``part`` for a deterministic result.
+
+    Rows are range-partitioned on (part, order), so a key holding a third of
+    all rows is cut into many contiguous slices; lag or lead runs inside each
+    slice. Only a slice's edge row (its first row of a key for ``previous``,
+    its last for ``next``) needs a value from the neighbouring slice: those
+    come from a table with one row per slice and key, joined to the edge rows
+    alone, so the rows are never shuffled a second time.
+    """
+    from haulwise.operators.quantiles import _null_safe_join
+
+    if direction not in ("previous", "next"):
+        raise ValueError("direction must be 'previous' or 'next'")
+    back = direction == "previous"
+    prefix = prefix if prefix is not None else ("prev_" if back else "next_")
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys, ords = list(part), _cols(order)
+    step, other = (F.lag, F.lead) if back else (F.lead, F.lag)
+    ranged = computed_once(df.repartitionByRange(n, *keys, *ords).withColumn("_pid", F.spark_partition_id()))
+    w = Window.partitionBy("_pid", *keys).orderBy(*ords)
+    local = ranged.select("*", step(F.lit(1)).over(w).isNull().alias("_edge"),
+                          other(F.lit(1)).over(w).isNull().alias("_far"),
+                          *[step(c).over(w).alias(f"{prefix}{c}") for c in columns])
+    ends = local.filter(F.col("_far")).select("_pid", *keys, F.struct(*[F.col(c) for c in columns]).alias("_end"))
+    by_key = Window.partitionBy(*keys).orderBy("_pid")
+    carry = ends.select("_pid", *keys, step("_end").over(by_key).alias("_carry"))
+    edge_rows = local.filter(F.col("_edge")).drop(*[f"{prefix}{c}" for c in columns])
+    edges = _null_safe_join(edge_rows, carry, ["_pid", *keys], "left").select(
+        *edge_rows.columns, *[F.col("_carry")[c].alias(f"{prefix}{c}") for c in columns])
+    inner = local.filter(~F.col("_edge"))
+    return inner.unionByName(edges.select(*inner.columns)).drop("_pid", "_edge", "_far")

@@ -91,7 +91,10 @@ FROM apps a JOIN facts c ON c.contract_id = a.contract_id JOIN drivers d ON d.id
 
 
 def build_reimbursement_facts(reimbursements: DataFrame, freights: DataFrame) -> DataFrame:
-    """Decided reimbursements with contract value, days, weekday, carrier and driver."""
+    """Decided reimbursements with contract value, days, weekday, carrier and driver.
+
+    ``updated_at`` (the last change of the claim) is carried along when present.
+    """
     contract = freights.select(F.col("id").alias("freight_id"), "company_id",
                                F.col("driver_id"), "price", "contract_days")
     return (reimbursements.filter(F.col("decided_at").isNotNull())
@@ -101,7 +104,8 @@ def build_reimbursement_facts(reimbursements: DataFrame, freights: DataFrame) ->
                     "contract_days", iso_weekday("created_at").alias("weekday"),
                     F.coalesce("type", F.lit("")).alias("type"),
                     F.coalesce("description", F.lit("")).alias("description"),
-                    "created_at", "decided_at", "updated_at"))
+                    "created_at", "decided_at",
+                    *[c for c in ("updated_at",) if c in reimbursements.columns]))
 
 
 REIMBURSEMENT_FACTS_COLUMNS = ("id bigint, contract_id bigint, company_id bigint, driver_id bigint, amount double, "

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from haulwise.operators.quantiles import _null_safe_join, dense_rank_desc, group_quantiles
 from haulwise.operators.scalars import attach_scalars
 from haulwise.operators.schema import conform
+from haulwise.operators.windows import neighbour_values
 from haulwise.sources.sinks import append_table, overwrite_table
 from haulwise.sources.tables import Tables
 from haulwise.plans.facts import build_reimbursement_facts
@@ -42,8 +43,9 @@ def score_claims(claims: DataFrame) -> DataFrame:
     """Add the nine rule flags and the risk to claims from reimbursement facts.
 
     Day groups are aggregated once (partial aggregation before the shuffle),
-    compared with the pair's previous group by a window over group rows only,
-    and joined back to the claims on all five group keys, nulls matching.
+    compared with the pair's previous group (range-partitioned slices, so a
+    pair with a third of all groups is still split over many tasks), and
+    joined back to the claims on all five group keys, nulls matching.
     """
     amount, value = F.col("amount"), F.col("contract_value")
     c = claims.withColumn("day", F.to_date("created_at")).select(
@@ -60,13 +62,10 @@ def score_claims(claims: DataFrame) -> DataFrame:
         F.count(F.when(amount > 1000, 1)).alias("g_over_1000"),
         F.sum("amount").alias("g_sum"),
     )
-    order = Window.partitionBy(*PAIR).orderBy(F.col("day"), F.col("contract_value").asc_nulls_last(),
-                                              F.col("contract_days").asc_nulls_last())
+    order = [F.col("day"), F.col("contract_value").asc_nulls_last(), F.col("contract_days").asc_nulls_last()]
     q = F.col("g_sum") / F.nullif(F.col("contract_days"), F.lit(0))
-    groups = (groups.withColumn("q", q)
-              .withColumn("prev_count", F.lag("g_count").over(order))
-              .withColumn("prev_sum", F.lag("g_sum").over(order))
-              .withColumn("prev_q", F.lag("q").over(order))
+    groups = neighbour_values(groups.withColumn("q", q), PAIR, order, ["g_count", "g_sum", "q"], "previous", "prev_")
+    groups = (groups.withColumnsRenamed({"prev_g_count": "prev_count", "prev_g_sum": "prev_sum"})
               .select(*DAY_GROUP,
                       (F.col("g_over_500") >= 3).alias("r3"),
                       (F.col("g_over_1000") >= 2).alias("r4"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from haulwise.functions.time import hours_between, parse_log_long, parse_log_timestamp, plausible_year
 from haulwise.operators.scalars import attach_scalars
 from haulwise.operators.schema import conform
+from haulwise.operators.windows import neighbour_values
 from haulwise.plans.facts import dedup_change_log
 from haulwise.sources.sinks import overwrite_table
 from haulwise.sources.tables import Tables
@@ -410,8 +411,8 @@ def build_state_at_horizons(events: DataFrame, horizons=None) -> DataFrame:
     """
     hs = horizons or STATE_HORIZONS
     ev = events.filter(F.col("hours").isNotNull())
-    w = Window.partitionBy("contract_id").orderBy("event_at", "stage")
-    spans = ev.withColumn("until", F.lead("hours").over(w))
+    spans = neighbour_values(ev, ["contract_id"], ["event_at", "stage"], ["hours"], "next").withColumnRenamed(
+        "next_hours", "until")
     grid = events.sparkSession.createDataFrame([(float(h),) for h in hs], "horizon double")
     joined = spans.join(F.broadcast(grid), (grid.horizon >= spans.hours)
                         & (spans.until.isNull() | (grid.horizon < spans.until)))

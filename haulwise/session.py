@@ -45,3 +45,23 @@ def reliable_checkpoint(df):
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
+
+
+def computed_once(df):
+    """``df`` computed a single time, so every later use reads the very same rows.
+
+    Needed where one plan reads a range-partitioned frame more than once
+    (slice totals and slice rows): each read would otherwise plan its own
+    range exchange and sample its own bounds, and the slices would not line
+    up. With a shared ``spark.checkpoint.dir`` the rows are checkpointed
+    there (surviving executor loss and cutting the lineage); without one
+    they are persisted to memory and disk, where a lost block is recomputed
+    from the same shuffle output and therefore the same slices.
+    """
+    from pyspark.storagelevel import StorageLevel
+
+    if checkpoint_dir(df.sparkSession):
+        return reliable_checkpoint(df)
+    materialized = df.persist(StorageLevel.MEMORY_AND_DISK)
+    materialized.count()
+    return materialized

@@ -337,3 +337,42 @@ def test_code_blocks_numbered_per_turn_and_language(spark):
                   for r in assistant.build_code_blocks(turns).collect())
     assert rows == [(1, 1, "python", 1, "len(df)\n"), (1, 1, "sql", 1, "SELECT count(*) FROM t\n"),
                     (1, 1, "sql", 2, "SELECT 2")]
+
+
+@pytest.mark.parametrize("direction", ["previous", "next"])
+def test_neighbour_values_match_lag_and_lead_with_a_hot_key(spark, direction):
+    from pyspark.sql import Window
+
+    from haulwise.operators.windows import neighbour_values
+
+    rng = np.random.default_rng(5)
+    rows = [(0, int(i), float(rng.integers(0, 5)), None if rng.random() < 0.1 else int(rng.integers(0, 9)))
+            for i in range(3000)]  # one key holding most rows
+    rows += [(int(k), int(i), float(i), int(i)) for k in range(1, 40) for i in range(int(rng.integers(1, 6)))]
+    rows += [(None, 1, 1.0, 1), (None, 2, None, 2)]
+    df = spark.createDataFrame(rows, "k int, t int, v double, u int")
+    order = [F.col("t").asc_nulls_last()]
+    got = neighbour_values(df, ["k"], order, ["v", "u"], direction, partitions=16)
+    w = Window.partitionBy("k").orderBy("t")
+    step = F.lag if direction == "previous" else F.lead
+    p = "prev_" if direction == "previous" else "next_"
+    want = df.select("*", step("v").over(w).alias(f"{p}v"), step("u").over(w).alias(f"{p}u"))
+    assert sorted(got.select("k", "t", "v", "u", f"{p}v", f"{p}u").collect(), key=str) == \
+        sorted(want.collect(), key=str)
+    assert got.count() == len(rows)
+
+
+def test_neighbour_values_agree_with_lead_on_shuffled_input(spark, sf001):
+    from pyspark.sql import Window
+
+    from haulwise.operators.windows import neighbour_values
+    from haulwise.plans import lifecycle
+    from haulwise.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    ev = lifecycle.build_timeline(t.freights, t.freight_histories).filter(F.col("hours").isNotNull())
+    got = neighbour_values(ev, ["contract_id"], ["event_at", "stage"], ["hours"], "next")
+    want = ev.withColumn("next_hours", F.lead("hours").over(Window.partitionBy("contract_id").orderBy("event_at", "stage")))
+    cols = ["contract_id", "event_name", "event_at", "stage", "hours", "next_hours"]
+    assert got.count() == want.count()
+    assert got.select(cols).exceptAll(want.select(cols)).count() == 0
