@@ -109,7 +109,8 @@ def neighbour_values(df: DataFrame, part: Sequence[str], order: Sequence, column
     slice. Only a slice's edge row (its first row of a key for ``previous``,
     its last for ``next``) needs a value from the neighbouring slice: those
     come from a table with one row per slice and key, joined to the edge rows
-    alone, so the rows are never shuffled a second time.
+    alone, so the rows are never shuffled a second time. The sliced rows are
+    computed once (see ``computed_once``), so pass only the columns needed.
     """
     from haulwise.operators.quantiles import _null_safe_join
 

@@ -410,7 +410,8 @@ def build_state_at_horizons(events: DataFrame, horizons=None) -> DataFrame:
     to every horizon.
     """
     hs = horizons or STATE_HORIZONS
-    ev = events.filter(F.col("hours").isNotNull())
+    ev = events.filter(F.col("hours").isNotNull()).select("contract_id", "type", "event_name", "event_at", "stage",
+                                                         "hours")
     spans = neighbour_values(ev, ["contract_id"], ["event_at", "stage"], ["hours"], "next").withColumnRenamed(
         "next_hours", "until")
     grid = events.sparkSession.createDataFrame([(float(h),) for h in hs], "horizon double")
