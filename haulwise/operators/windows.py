@@ -9,6 +9,7 @@ entering a window are as few as possible.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,18 +103,20 @@ def neighbour_values(df: DataFrame, part: Sequence[str], order: Sequence, column
 
     The result column is ``<prefix><column>`` (prefix ``prev_`` or ``next_``),
     null on a key's first (or last) row. ``order`` should be unique within
-    ``part`` for a deterministic result.
+    ``part`` for a deterministic result; ``part`` sorts ascending with nulls
+    first, as a range partitioning does.
 
     Rows are range-partitioned on (part, order), so a key holding a third of
     all rows is cut into many contiguous slices; lag or lead runs inside each
-    slice. Only a slice's edge row (its first row of a key for ``previous``,
-    its last for ``next``) needs a value from the neighbouring slice: those
-    come from a table with one row per slice and key, joined to the edge rows
-    alone, so the rows are never shuffled a second time. The sliced rows are
-    computed once (see ``computed_once``), so pass only the columns needed.
+    slice. Only the key at a slice's boundary can continue in the adjacent
+    non-empty slice, so each slice contributes one donor row (its last row
+    for ``previous``, its first for ``next``) and one receiving key (its first
+    key, or its last). Those tables hold at most one row per slice, a bound
+    set by ``partitions`` rather than by the data, so the carried values are
+    lined up in one small task and broadcast back to the rows. The windowed
+    rows are computed once (see ``computed_once``), so pass only the columns
+    needed.
     """
-    from haulwise.operators.quantiles import _null_safe_join
-
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
     back = direction == "previous"
@@ -122,16 +125,25 @@ def neighbour_values(df: DataFrame, part: Sequence[str], order: Sequence, column
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys, ords = list(part), _cols(order)
     step, other = (F.lag, F.lead) if back else (F.lead, F.lag)
-    ranged = computed_once(df.repartitionByRange(n, *keys, *ords).withColumn("_pid", F.spark_partition_id()))
+    ranged = df.repartitionByRange(n, *keys, *ords).withColumn("_pid", F.spark_partition_id())
     w = Window.partitionBy("_pid", *keys).orderBy(*ords)
-    local = ranged.select("*", step(F.lit(1)).over(w).isNull().alias("_edge"),
-                          other(F.lit(1)).over(w).isNull().alias("_far"),
-                          *[step(c).over(w).alias(f"{prefix}{c}") for c in columns])
-    ends = local.filter(F.col("_far")).select("_pid", *keys, F.struct(*[F.col(c) for c in columns]).alias("_end"))
-    by_key = Window.partitionBy(*keys).orderBy("_pid")
-    carry = ends.select("_pid", *keys, step("_end").over(by_key).alias("_carry"))
-    edge_rows = local.filter(F.col("_edge")).drop(*[f"{prefix}{c}" for c in columns])
-    edges = _null_safe_join(edge_rows, carry, ["_pid", *keys], "left").select(
-        *edge_rows.columns, *[F.col("_carry")[c].alias(f"{prefix}{c}") for c in columns])
-    inner = local.filter(~F.col("_edge"))
-    return inner.unionByName(edges.select(*inner.columns)).drop("_pid", "_edge", "_far")
+    local = computed_once(ranged.select("*", step(F.lit(1)).over(w).isNull().alias("_edge"),
+                                        other(F.lit(1)).over(w).isNull().alias("_far"),
+                                        *[step(c).over(w).alias(f"{prefix}{c}") for c in columns]))
+    key = F.struct(*keys)
+    # previous: the slice's last row gives, its first key receives; next: the reverse.
+    give, take = (F.max_by, F.min) if back else (F.min_by, F.max)
+    donors = local.filter(F.col("_far")).groupBy("_pid").agg(
+        give(F.struct(key.alias("k"), F.struct(*columns).alias("v")), key).alias("d"))
+    receivers = local.filter(F.col("_edge")).groupBy("_pid").agg(take(key).alias("r"))
+    slices = receivers.join(donors, "_pid").select("_pid", "r", step("d").over(Window.orderBy("_pid")).alias("d"))
+    same = reduce(lambda a, b: a & b, [F.col("d.k")[k].eqNullSafe(F.col("r")[k]) for k in keys])
+    carry = slices.filter(same).select(F.col("_pid").alias("_c_pid"),
+                                       *[F.col("r")[k].alias(f"_c_{k}") for k in keys],
+                                       *[F.col("d.v")[c].alias(f"_v_{c}") for c in columns])
+    cond = reduce(lambda a, b: a & b, [local[k].eqNullSafe(carry[f"_c_{k}"]) for k in keys],
+                  (local["_pid"] == carry["_c_pid"]) & local["_edge"])
+    joined = local.join(F.broadcast(carry), cond, "left")
+    filled = [F.when(F.col("_edge"), F.col(f"_v_{c}")).otherwise(F.col(f"{prefix}{c}")).alias(f"{prefix}{c}")
+              for c in columns]
+    return joined.select(*df.columns, *filled)
