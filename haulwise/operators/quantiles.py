@@ -44,27 +44,61 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
 
 
+def slice_boundaries(local: DataFrame, keys: Sequence[str], fields: dict[str, Column]) -> DataFrame:
+    """Per slice (``_pid``), the first and last key of the slice with ``fields`` of that key there.
+
+    ``local`` is range-partitioned on (keys, ...) with the slice number in
+    ``_pid``; ``fields`` must be constant for a (slice, key). Only these keys
+    can continue in a neighbouring slice: a key found in two slices is the
+    last key of the first and the first key of the second. The result has at
+    most two rows per slice, a bound set by the slice count, not by the data,
+    which makes it safe to broadcast. Keys come back in a struct column ``k``
+    (a constant when there are no keys).
+    """
+    k = F.struct(*keys) if keys else F.struct(F.lit(0).alias("_all"))
+    entry = F.struct(k.alias("k"), *[c.alias(name) for name, c in fields.items()])
+    ends = local.groupBy("_pid").agg(F.min_by(entry, k).alias("lo"), F.max_by(entry, k).alias("hi"))
+    both = ends.select("_pid", F.explode(F.array("lo", "hi")).alias("e")).select("_pid", "e.*")
+    return both.dropDuplicates(["_pid", "k"])
+
+
+def _attach_boundaries(local: DataFrame, bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join the (at most two per slice) boundary rows onto every row by slice and key."""
+    b = bounds.select(F.col("_pid").alias("_b_pid"), *[F.col("k")[c].alias(f"_b_{c}") for c in keys],
+                      *[c for c in bounds.columns if c not in ("_pid", "k")])
+    cond = reduce(lambda a, c: a & local[c].eqNullSafe(b[f"_b_{c}"]), keys, local["_pid"] == b["_b_pid"])
+    return local.join(F.broadcast(b), cond, "left").drop("_b_pid", *[f"_b_{c}" for c in keys])
+
+
 def cumulative_counts(counts: DataFrame, keys: Sequence[str], value: str, count: str = "c",
                       partitions: int | None = None) -> DataFrame:
     """Add ``cum`` (rows with value <= this value in the group) and ``n`` (group size).
 
     ``counts`` holds one row per (keys, value) with a row count. The result
     keeps those rows. Ordering is by ``value`` ascending within the group.
+
+    The rows are range-partitioned on (keys, value), so a group holding a
+    third of all rows is spread over many slices. Running sums are taken
+    inside each slice; a group that continues across slices gets its offset
+    and total from the slice boundary table (see ``slice_boundaries``), and
+    every other group is whole in its slice.
     """
     spark = counts.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = computed_once(counts.repartitionByRange(parts, *keys, value).withColumn("_pid", F.spark_partition_id()))
-    totals = ranged.groupBy("_pid", *keys).agg(F.sum(count).alias("_t"))
-    by_key = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    offsets = (totals
-               .withColumn("_off", F.coalesce(F.sum("_t").over(
-                   by_key.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .withColumn("n", F.sum("_t").over(by_key))
-               .drop("_t"))
-    local = ranged.withColumn("_cum", F.sum(count).over(
-        Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)))
-    joined = _null_safe_join(local, offsets, ["_pid", *keys])
-    return joined.withColumn("cum", F.col("_off") + F.col("_cum")).drop("_pid", "_off", "_cum")
+    ranged = counts.repartitionByRange(parts, *keys, value).withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid", *keys).orderBy(value)
+    local = computed_once(ranged.select(
+        "*", F.sum(count).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
+        F.sum(count).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_t")))
+    bounds = slice_boundaries(local, keys, {"_bt": F.col("_t")})
+    by_key = Window.partitionBy("k").orderBy("_pid")
+    bounds = bounds.select("_pid", "k",
+                           F.coalesce(F.sum("_bt").over(by_key.rowsBetween(Window.unboundedPreceding, -1)),
+                                      F.lit(0)).alias("_off"),
+                           F.sum("_bt").over(Window.partitionBy("k")).alias("_n"))
+    joined = _attach_boundaries(local, bounds, keys)
+    return joined.select(*counts.columns, (F.coalesce("_off", F.lit(0)) + F.col("_cum")).alias("cum"),
+                         F.coalesce("_n", "_t").alias("n"))
 
 
 def _order_stat(i: Column, value: str) -> Column:

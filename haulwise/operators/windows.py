@@ -41,33 +41,36 @@ def runs_of_equal_values(df: DataFrame, part: Sequence[str], order: Sequence[str
 
     The rows are range-partitioned on (part, order), so one key holding a
     third of all rows is cut into many contiguous slices. Each slice numbers
-    its runs locally; a small table of slice boundaries (one row per slice
-    and key) says whether a slice's first row continues the previous
-    slice's last run and how many runs precede the slice.
+    its runs locally. Only a slice's first and last key can continue in a
+    neighbouring slice, so a table of at most two rows per slice (see
+    ``slice_boundaries``) says whether a slice's first row continues the
+    previous slice's last run and how many runs precede the slice; it is
+    broadcast back, and keys whole in one slice need no correction.
     """
-    from haulwise.operators.quantiles import _null_safe_join
+    from haulwise.operators.quantiles import _attach_boundaries, slice_boundaries
 
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys, ords = list(part), _cols(order)
-    ranged = computed_once(df.repartitionByRange(n, *keys, *ords).withColumn("_pid", F.spark_partition_id()))
+    ranged = df.repartitionByRange(n, *keys, *ords).withColumn("_pid", F.spark_partition_id())
     w = Window.partitionBy("_pid", *keys).orderBy(*ords)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     same = F.lag(value).over(w).eqNullSafe(F.col(value)) & (F.row_number().over(w) > 1)
-    local = (ranged.withColumn("_start", F.when(same, 0).otherwise(1))
-             .withColumn("_cum", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    pos = F.struct(*ords)
-    slices = local.groupBy("_pid", *keys).agg(F.min_by(F.col(value), pos).alias("_first"),
-                                             F.max_by(F.col(value), pos).alias("_last"),
-                                             F.sum("_start").alias("_starts"))
-    by_key = Window.partitionBy(*keys).orderBy("_pid")
-    continues = F.lag("_pid").over(by_key).isNotNull() & F.lag("_last").over(by_key).eqNullSafe(F.col("_first"))
-    slices = (slices.withColumn("_fix", F.when(continues, -1).otherwise(0))
-              .withColumn("_off", F.coalesce(F.sum(F.col("_starts") + F.col("_fix")).over(
-                  by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .select("_pid", *keys, "_fix", "_off"))
-    numbered = _null_safe_join(local, slices, ["_pid", *keys])
-    return (numbered.withColumn(run_col, (F.col("_off") + F.col("_fix") + F.col("_cum")).cast("int"))
-            .drop("_pid", "_start", "_cum", "_fix", "_off"))
+    started = ranged.withColumn("_start", F.when(same, 0).otherwise(1))
+    local = computed_once(started.select(
+        "*", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
+        F.first(value).over(whole).alias("_first"), F.last(value).over(whole).alias("_last"),
+        F.sum("_start").over(whole).alias("_starts")))
+    bounds = slice_boundaries(local, keys, {"_bf": F.col("_first"), "_bl": F.col("_last"),
+                                            "_bs": F.col("_starts")})
+    by_key = Window.partitionBy("k").orderBy("_pid")
+    continues = F.lag("_pid").over(by_key).isNotNull() & F.lag("_bl").over(by_key).eqNullSafe(F.col("_bf"))
+    bounds = (bounds.withColumn("_fix", F.when(continues, -1).otherwise(0))
+              .select("_pid", "k", "_fix", F.coalesce(F.sum(F.col("_bs") + F.col("_fix")).over(
+                  by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off")))
+    numbered = _attach_boundaries(local, bounds, keys)
+    run = F.coalesce("_off", F.lit(0)) + F.coalesce("_fix", F.lit(0)) + F.col("_cum")
+    return numbered.select(*df.columns, run.cast("int").alias(run_col))
 
 
 def first_last_non_null(df: DataFrame, keys: Sequence[str], order: Sequence[Column],

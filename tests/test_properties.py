@@ -376,3 +376,44 @@ def test_neighbour_values_agree_with_lead_on_shuffled_input(spark, sf001):
     cols = ["contract_id", "event_name", "event_at", "stage", "hours", "next_hours"]
     assert got.count() == want.count()
     assert got.select(cols).exceptAll(want.select(cols)).count() == 0
+
+
+@pytest.mark.parametrize("keys", [["g"], []])
+def test_cumulative_counts_with_a_hot_group_match_pandas(spark, keys):
+    rng = np.random.default_rng(11)
+    rows = [(0, float(rng.integers(0, 400))) for _ in range(2000)]  # one group holding most rows
+    rows += [(int(g), float(rng.integers(0, 5))) for g in rng.integers(1, 30, 200)]
+    rows += [(None, 2.0), (None, 2.0), (None, 7.0)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = sorted((tuple(r) for r in cumulative_counts(value_counts(df, keys, "v"), keys, "v", partitions=16).collect()),
+                 key=str)
+    pdf = pd.DataFrame(rows, columns=["g", "v"])
+    if keys:
+        vc = pdf.groupby(["g", "v"], dropna=False).size().rename("c").reset_index()
+        vc["cum"] = vc.groupby("g", dropna=False)["c"].cumsum()
+        vc["n"] = vc.groupby("g", dropna=False)["c"].transform("sum")
+        want = sorted(((None if pd.isna(g) else int(g), v, c, cum, n) for g, v, c, cum, n in vc.itertuples(index=False)),
+                      key=str)
+    else:
+        vc = pdf.groupby("v").size().rename("c").reset_index()
+        vc["cum"] = vc["c"].cumsum()
+        want = sorted(((v, c, cum, len(pdf)) for v, c, cum in vc.itertuples(index=False)), key=str)
+    assert got == want
+
+
+def test_runs_with_a_hot_key_and_null_keys_match_a_window(spark):
+    from pyspark.sql import Window
+
+    from haulwise.operators.windows import runs_of_equal_values
+
+    rng = np.random.default_rng(12)
+    rows = [(0, i, None if rng.random() < 0.1 else int(rng.integers(0, 3))) for i in range(3000)]
+    rows += [(int(k), i, int(rng.integers(0, 2))) for k in range(1, 25) for i in range(int(rng.integers(1, 8)))]
+    rows += [(None, 1, 1), (None, 2, 1), (None, 3, 2)]
+    df = spark.createDataFrame(rows, "k int, t int, v int")
+    got = runs_of_equal_values(df, ["k"], ["t"], "v", partitions=16)
+    w = Window.partitionBy("k").orderBy("t")
+    start = F.when(F.lag("v").over(w).eqNullSafe(F.col("v")), 0).otherwise(1)
+    want = df.withColumn("_s", start).withColumn(
+        "run_no", F.sum("_s").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")).drop("_s")
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
