@@ -34,3 +34,13 @@ def attach_region(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
         F.min("region").alias("region"))
     return (addresses.select("*", *key(F.col("city"), F.col("state")))
             .join(gz, ["_city", "_state"], "left").drop("_city", "_state"))
+
+
+def json_fields(df: DataFrame, col: str, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The scalar attributes ``names`` of a JSON object text column, as string columns.
+
+    ``json_tuple`` parses each text once for all names, inside whole-stage
+    code; a missing key, a JSON null or malformed text gives a null.
+    ``keep`` columns are carried along.
+    """
+    return df.select(*keep, F.json_tuple(F.col(col), *names).alias(*names))

@@ -9,13 +9,15 @@ Every series is computed for all states in one plan: fits are aggregates
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulwise.functions.text import trim_upper
 from haulwise.functions.time import iso_weekday, plausible_year
 from haulwise.operators.polyfit import fit_polynomial, polynomial_value
+from haulwise.operators.reshape import json_fields
 from haulwise.operators.scalars import attach_scalars
 from haulwise.operators.schema import conform
 from haulwise.sources.sinks import overwrite_table
@@ -273,7 +275,8 @@ def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_analog_projection(freights: DataFrame, addresses: DataFrame, as_of: dt.date = AS_OF,
-                            days: int = HORIZON_DAYS, history_days: int = 365) -> DataFrame:
+                            days: int = HORIZON_DAYS, history_days: int = 365,
+                            extra: Sequence[str] = ()) -> DataFrame:
     """Weighted past contracts standing in for each future date of the same month and weekday.
 
     The pool of a (month, weekday) is every contract created in the last
@@ -282,11 +285,14 @@ def build_analog_projection(freights: DataFrame, addresses: DataFrame, as_of: dt
     each pooled contract gets weight expected / pool size, so a target
     date's weights sum to its expected volume. Each contract pairs with at
     most the handful of target dates sharing its month and weekday.
+    ``extra`` names further contract columns to carry (``city`` of the
+    origin, ``vehicle_id``).
     """
     lo = as_of - dt.timedelta(days=history_days)
     facts = (freights.filter((F.col("created_at") >= F.lit(lo)) & (F.col("created_at") < F.lit(as_of)))
-             .join(addresses.select(F.col("id").alias("origin"), trim_upper("state").alias("state")), "origin", "left")
-             .select(F.col("id").alias("contract_id"), "state", "type", "contract_days",
+             .join(addresses.select(F.col("id").alias("origin"), trim_upper("state").alias("state"),
+                                    F.trim("city").alias("city")), "origin", "left")
+             .select(F.col("id").alias("contract_id"), "state", "type", "contract_days", *extra,
                      F.month("created_at").alias("month"), F.dayofweek("created_at").alias("weekday")))
     spark = freights.sparkSession
     hist_days = (spark.range(1).select(F.explode(F.sequence(F.lit(lo), F.lit(as_of - dt.timedelta(days=1))))
@@ -301,7 +307,7 @@ def build_analog_projection(freights: DataFrame, addresses: DataFrame, as_of: dt
                 .withColumn("expected", F.col("pool") / F.col("calendar_days"))
                 .withColumn("weight", F.col("expected") / F.col("pool")))
     return (facts.join(weighted.select("month", "weekday", "target_date", "expected", "weight"), ["month", "weekday"])
-            .select("target_date", "contract_id", "state", "type", "contract_days", "weight", "expected"))
+            .select("target_date", "contract_id", "state", "type", "contract_days", "weight", "expected", *extra))
 
 
 def analog_projection(spark: SparkSession, base: str) -> DataFrame:
@@ -312,6 +318,51 @@ def analog_projection(spark: SparkSession, base: str) -> DataFrame:
                    "weight double, expected double")
 
 
+# Brazil's federative units grouped into the five official macro-regions.
+MACRO_REGIONS = {
+    "Norte": ["AC", "AM", "AP", "PA", "RO", "RR", "TO"],
+    "Nordeste": ["AL", "BA", "CE", "MA", "PB", "PE", "PI", "RN", "SE"],
+    "Centro-Oeste": ["DF", "GO", "MS", "MT"],
+    "Sudeste": ["ES", "MG", "RJ", "SP"],
+    "Sul": ["PR", "RS", "SC"],
+}
+
+ROW_ATTRIBUTES = ["month", "day_of_week", "region", "state", "city", "freights_type", "vehicle"]
+
+
+def region_of(state: Column) -> Column:
+    """Macro-region of a two-letter state code; null for anything else."""
+    out = F.lit(None).cast("string")
+    for region, states in MACRO_REGIONS.items():
+        out = F.when(state.isin(*states), F.lit(region)).otherwise(out)
+    return out
+
+
+def build_weighted_rows(projection: DataFrame) -> DataFrame:
+    """(date, weight, data_json): projected contracts with their attributes in one JSON object text.
+
+    The attributes are the target date's month and weekday name, the origin's
+    region, state and city, the contract type and the vehicle code, all as
+    text, so any reader can filter or group simulated volume by them and sum
+    ``weight``. Null attributes are left out of the object.
+    """
+    attrs = F.struct(F.month("target_date").cast("string").alias("month"),
+                     F.date_format("target_date", "EEEE").alias("day_of_week"),
+                     region_of(F.col("state")).alias("region"), F.col("state"), F.col("city"),
+                     F.col("type").cast("string").alias("freights_type"),
+                     F.col("vehicle_id").cast("string").alias("vehicle"))
+    return projection.select(F.col("target_date").alias("date"), "weight", F.to_json(attrs).alias("data_json"))
+
+
+def simulated_contract_attributes(spark: SparkSession, base: str) -> DataFrame:
+    """Simulated future contracts as weighted rows, with the seven attributes read back from their JSON."""
+    t = Tables(spark, base)
+    rows = build_weighted_rows(build_analog_projection(t.freights, t.company_addresses,
+                                                       extra=("city", "vehicle_id")))
+    return conform(json_fields(rows, "data_json", ROW_ATTRIBUTES, keep=("date", "weight")),
+                   "date date, weight double, " + ", ".join(f"{c} string" for c in ROW_ATTRIBUTES))
+
+
 def build_curve_weighted_volume(freights: DataFrame, shift_days: int = 364) -> DataFrame:
     """Contracts shifted forward 364 days (same weekday), weighted by the hour-of-week demand curve.
 

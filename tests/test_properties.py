@@ -417,3 +417,35 @@ def test_runs_with_a_hot_key_and_null_keys_match_a_window(spark):
     want = df.withColumn("_s", start).withColumn(
         "run_no", F.sum("_s").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")).drop("_s")
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_weighted_rows_round_trip_their_attributes(spark):
+    import datetime as dt
+
+    from haulwise.operators.reshape import json_fields
+    from haulwise.plans.volume import ROW_ATTRIBUTES, build_weighted_rows
+
+    # Made-up projected contracts: odd city texts, unknown and null states, null vehicle.
+    rows = [(dt.date(2025, 1, 6), 0.5, "SP", "São Paulo", 1, 7),
+            (dt.date(2025, 2, 1), 1.25, "BA", 'Feira "de" Santana\\', 2, None),
+            (dt.date(2025, 3, 9), 2.0, "XX", None, 4, 3),
+            (dt.date(2025, 3, 9), 2.0, None, "  ", 3, 3)]
+    proj = spark.createDataFrame(rows, "target_date date, weight double, state string, city string, type int, "
+                                       "vehicle_id long")
+    got = sorted(json_fields(build_weighted_rows(proj), "data_json", ROW_ATTRIBUTES, keep=("date", "weight"))
+                 .collect(), key=str)
+    want = sorted([
+        (dt.date(2025, 1, 6), 0.5, "1", "Monday", "Sudeste", "SP", "São Paulo", "1", "7"),
+        (dt.date(2025, 2, 1), 1.25, "2", "Saturday", "Nordeste", "BA", 'Feira "de" Santana\\', "2", None),
+        (dt.date(2025, 3, 9), 2.0, "3", "Sunday", None, "XX", None, "4", "3"),
+        (dt.date(2025, 3, 9), 2.0, "3", "Sunday", None, None, "  ", "3", "3")], key=str)
+    assert [tuple(r) for r in got] == want
+
+
+def test_json_fields_give_nulls_for_missing_keys_and_bad_text(spark):
+    from haulwise.operators.reshape import json_fields
+
+    df = spark.createDataFrame([(1, '{"a": "x", "b": 2}'), (2, '{"b": null}'), (3, "not json"), (4, None)],
+                               "id int, j string")
+    got = {r["id"]: (r["a"], r["b"]) for r in json_fields(df, "j", ["a", "b"], keep=("id",)).collect()}
+    assert got == {1: ("x", "2"), 2: (None, None), 3: (None, None), 4: (None, None)}
