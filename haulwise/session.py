@@ -3,7 +3,10 @@ checkpoint folder used to cut long lineages."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app: str = "haulwise", cores: str = "*", partitions: int = 8,
@@ -24,44 +27,23 @@ def local_session(app: str = "haulwise", cores: str = "*", partitions: int = 8,
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, or None when unset."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    return spark.sparkContext.getCheckpointDir()
-
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` computed a single time into the shared checkpoint folder, its lineage cut.
 
-def reliable_checkpoint(df):
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
-
-    Raises when no checkpoint folder is configured: a machine-local folder
-    would not survive the loss of an executor.
+    Needed where a plan reads the same rows more than once and each read must
+    see the very same rows (a range exchange samples its bounds anew for each
+    read), and in loops whose plan would grow. The files survive the loss of
+    an executor. The folder is the one the cluster names in
+    ``spark.checkpoint.dir``; a session on one machine without that setting
+    gets a temporary folder, and a cluster without it an error, because a
+    folder on the driver's own disk is out of the executors' reach.
     """
-    spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if not re.match(r"local(\[|$)", context.master):
+                raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="haulwise-checkpoints-")
+        context.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
-
-
-def computed_once(df):
-    """``df`` computed a single time, so every later use reads the very same rows.
-
-    Needed where one plan reads a range-partitioned frame more than once
-    (slice totals and slice rows): each read would otherwise plan its own
-    range exchange and sample its own bounds, and the slices would not line
-    up. With a shared ``spark.checkpoint.dir`` the rows are checkpointed
-    there (surviving executor loss and cutting the lineage); without one
-    they are persisted to memory and disk, where a lost block is recomputed
-    from the same shuffle output and therefore the same slices.
-    """
-    from pyspark.storagelevel import StorageLevel
-
-    if checkpoint_dir(df.sparkSession):
-        return reliable_checkpoint(df)
-    materialized = df.persist(StorageLevel.MEMORY_AND_DISK)
-    materialized.count()
-    return materialized
