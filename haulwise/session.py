@@ -27,23 +27,31 @@ def local_session(app: str = "haulwise", cores: str = "*", partitions: int = 8,
     return builder.getOrCreate()
 
 
-def computed_once(df: DataFrame) -> DataFrame:
-    """``df`` computed a single time into the shared checkpoint folder, its lineage cut.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate files that all executors reach.
 
-    Needed where a plan reads the same rows more than once and each read must
-    see the very same rows (a range exchange samples its bounds anew for each
-    read), and in loops whose plan would grow. The files survive the loss of
-    an executor. The folder is the one the cluster names in
-    ``spark.checkpoint.dir``; a session on one machine without that setting
-    gets a temporary folder, and a cluster without it an error, because a
-    folder on the driver's own disk is out of the executors' reach.
+    It is the one the cluster names in ``spark.checkpoint.dir``. A session on
+    one machine without that setting gets a temporary folder; a cluster without
+    it gets an error, because executors cannot reach the driver's own disk.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
             if not re.match(r"local(\[|$)", context.master):
                 raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="haulwise-checkpoints-")
         context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` computed a single time into the shared folder, its lineage cut.
+
+    Needed where a plan reads the same rows more than once and each read must
+    see the very same rows (a range exchange samples its bounds anew for each
+    read), and in loops whose plan would grow. The files survive the loss of
+    an executor.
+    """
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
