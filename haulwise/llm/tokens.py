@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 
 from haulwise.session import shared_folder
 
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 1_500_000
 #: Where a space does not start a word.
 SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
 SEQUENCES_PER_BATCH = 256
@@ -66,13 +66,12 @@ class Encoder:
         if not self.by_word:
             return self._ids(text).tobytes()
         first, *words = re.split(r" (?=\S)", text) if SPACE_BEFORE_SPACE.search(text) else text.split(" ")
-        ids = list(map(self.words.get, words))
-        if None in ids:
+        if new := set(words).difference(self.words):
             if len(self.words) > WORDS_KEPT:
                 self.words.clear()
-            self._learn(list({w for w in words if w not in self.words}))
-            ids = map(self.words.__getitem__, words)
-        return self._ids(first).tobytes() + b"".join(ids)
+                new = set(words)
+            self._learn(list(new))
+        return self._ids(first).tobytes() + b"".join(map(self.words.__getitem__, words))
 
     def _learn(self, words: list[str]) -> None:
         """Encode ``words`` in one go; each begins at an id that starts with a space."""
