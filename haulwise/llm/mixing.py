@@ -80,9 +80,9 @@ def mix_documents(docs: DataFrame, weights: Sequence[float], share: float = 1.5,
     Rows that share an id share the largest number of copies among them.
     """
     plan = mix_plan(docs, weights, share, most, seed, id_column, text, source).filter("copies > 0")
-    copies = plan.groupBy(F.col(id_column).alias("_id")).agg(F.max("copies").alias("_copies"))
-    mixed = docs.join(copies, F.col(id_column).eqNullSafe(F.col("_id")))
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[F.col(f"`{c}`") for c in docs.columns])
+    copies = plan.groupBy(F.col(id_column).alias("id")).agg(F.max("copies").alias("copies"))
+    mixed = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("key")).join(copies, F.col("key").eqNullSafe(F.col("id")))
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def mixed_words(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,8 +99,8 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2
     A document with a null id stays if its whole group has no id.
     """
     groups = near_duplicates(docs, shingle, max_bits, id_column, text)
-    kept = groups.filter(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("_kept")).distinct()
-    return docs.join(kept, F.col(id_column).eqNullSafe(F.col("_kept")), "left_semi")
+    kept = groups.filter(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("key")).distinct()
+    return docs.join(kept, docs[id_column].eqNullSafe(kept["key"]), "left_semi")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,15 +91,15 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], i
 
     ``labels`` has the id and a 0/1 column per category; rows with a null are left out.
     """
-    labels = labels.select(F.col(id_column).alias("_id"), *[F.col(c).cast("double").alias(c) for c in categories]).dropna()
+    labels = labels.dropna(subset=[id_column, *categories]).select(
+        F.col(id_column).alias("id"), F.array(*[F.col(c).cast("double") for c in categories]).alias("known"))
     share = min(1.0, training_rows / max(1, labels.count()))
     hashed = F.pandas_udf(lambda texts: texts.map(lambda t: features(t).astype(np.int64)), "array<long>")
     # The sample's size is bounded, so it can go to every task.
-    chosen = docs.join(F.broadcast(labels.sample(share, seed=1)), F.col(id_column) == F.col("_id"))
-    rows = chosen.select(hashed(text).alias("_found"), F.array(*categories).alias("_labels"), "_id").toPandas()
-    rows = rows.sort_values("_id", kind="stable")
-    known = np.array(rows["_labels"].tolist(), float).reshape(len(rows), len(categories))
-    return fit_chain([np.asarray(f, np.uint32) for f in rows["_found"]], known)
+    chosen = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).join(F.broadcast(labels.sample(share, seed=1)), "id")
+    rows = chosen.select("id", hashed("text").alias("found"), "known").toPandas().sort_values("id", kind="stable")
+    known = np.array(rows["known"].tolist(), float).reshape(len(rows), len(categories))
+    return fit_chain([np.asarray(f, np.uint32) for f in rows["found"]], known)
 
 
 def category_probabilities(text: Column | str, chain: Sequence[Link]) -> Column:

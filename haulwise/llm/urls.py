@@ -95,9 +95,9 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]], url: str
                   for k in (1, 2)]
     host = F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     kept = [F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    judged = pages.select(*kept, host.alias("host"), path.alias("path"))
-    judged = judged.withColumn("_found", longest_rule("host", "path"))
-    return judged.select("*", "_found.rule", "_found.verdict").drop("_found")
+    parted = pages.select(F.struct(*kept).alias("row"), host.alias("host"), path.alias("path"))
+    judged = parted.withColumn("found", longest_rule("host", "path"))
+    return judged.select("row.*", "host", "path", "found.rule", "found.verdict")
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
