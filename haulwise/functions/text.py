@@ -78,7 +78,7 @@ def full_name_ok(c) -> Column:
 def tier_label(c) -> Column:
     """Driver tier trimmed, first letter upper and the rest lower; blank is null."""
     t = blank_to_null(c)
-    return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 20)))
+    return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substr(t, F.lit(2))))
 
 
 def trim_upper(c) -> Column:
@@ -94,19 +94,30 @@ def label_from(mapping: dict, c) -> Column:
     return F.try_element_at(m, _col(c))
 
 
-# ANSI terminal escapes: a one-character escape, or a control sequence with
-# parameter and intermediate bytes.
-ANSI_ESCAPE = r"\x1B(?:[@-Z\\-_]|\[[0-?]*[ -/]*[@-~])"
+# Terminal controls by ECMA-48: strings for the terminal (titles, links) up to their
+# terminator, control sequences with parameter, intermediate and final bytes, and
+# escape sequences with intermediate and final bytes.
+CONTROL_STRING = r"\x1B[PX\]^_](?s:.*?)(?:\x1B\\|\x07)"
+CONTROL_SEQUENCE = r"(?:\x1B\[|\x9B)[\x30-\x3F]*[\x20-\x2F]*[\x40-\x7E]"
+ESCAPE_SEQUENCE = r"\x1B[\x20-\x2F]*[\x30-\x7E]"
 # Line breaks as Python's str.splitlines counts them.
 LINE_BREAK = "\r\n|[\n\r\u000b\u000c\u001c\u001d\u001e\u0085  ]"
 
 
 def clean_console_text(c) -> Column:
-    """Console output without ANSI escapes and without blank lines, lines joined by newlines."""
-    lines = F.split(F.regexp_replace(_col(c), ANSI_ESCAPE, ""), LINE_BREAK)
+    """Console output without terminal controls and without blank lines, lines joined by newlines."""
+    controls = "|".join([CONTROL_STRING, CONTROL_SEQUENCE, ESCAPE_SEQUENCE])
+    lines = F.split(F.regexp_replace(_col(c), controls, ""), LINE_BREAK)
     return F.array_join(F.filter(lines, lambda line: ~line.rlike(r"(?U)^\s*$")), "\n")
 
 
 def fenced_blocks(c, lang: str) -> Column:
-    """Bodies of the fenced ```lang blocks in a text, in order; case-insensitive, spanning lines."""
-    return F.regexp_extract_all(_col(c), F.lit(rf"(?is)```{lang}\s+(.*?)```"), 1)
+    """Contents of the fenced Markdown code blocks in ``lang``, in order, with their line ends.
+
+    A fence is a line of three or more backticks or tildes, indented by up to
+    three spaces. The opening one names the language in either case; the block
+    ends at a fence of the same kind and at least the same length, or with the text.
+    """
+    opening = rf"^ {{0,3}}(`{{3,}}|~{{3,}})[ \t]*{lang}(?:[ \t][^\n]*)?\r?\n"
+    closing = r"^ {0,3}\1[`~]*[ \t]*\r?$"
+    return F.regexp_extract_all(_col(c), F.lit(rf"(?ims){opening}(.*?)(?:{closing}|\z)"), 2)

@@ -96,9 +96,9 @@ def build_duration_profile(freights: DataFrame) -> DataFrame:
     measured = done & days.isNotNull()
     shares = daily.agg(
         F.count(F.when(F.col("driver_id").isNotNull(), 1)).alias("contracts"),
-        (F.count(F.when(measured & (days < 7), 1)) / F.count(F.when(measured, 1))).alias("share_under_7"),
-        (F.count(F.when(measured & days.between(7, 15), 1)) / F.count(F.when(measured, 1))).alias("share_7_15"),
-        (F.count(F.when(measured & (days > 15), 1)) / F.count(F.when(measured, 1))).alias("share_over_15"),
+        F.try_divide(F.count(F.when(measured & (days < 7), 1)), F.count(F.when(measured, 1))).alias("share_under_7"),
+        F.try_divide(F.count(F.when(measured & days.between(7, 15), 1)), F.count(F.when(measured, 1))).alias("share_7_15"),
+        F.try_divide(F.count(F.when(measured & (days > 15), 1)), F.count(F.when(measured, 1))).alias("share_over_15"),
     )
     return attach_scalars(runs, shares).select(
         "runs", "run_share_over_7", "run_share_over_15", "contracts_in_runs", "contracts",

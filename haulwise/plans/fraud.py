@@ -30,6 +30,11 @@ FRAUD_RISK_COLUMNS = ("claim_id bigint, contract_id bigint, company_id bigint, d
                       "r9 boolean, risk double")
 
 
+def _cents(name: str):
+    """An amount of money as whole cents, for exact comparisons."""
+    return F.round(100 * F.col(name)).cast("long")
+
+
 def _true(c) -> F.Column:
     return F.coalesce(c, F.lit(False))
 
@@ -69,7 +74,7 @@ def score_claims(claims: DataFrame) -> DataFrame:
               .select(*DAY_GROUP,
                       (F.col("g_over_500") >= 3).alias("r3"),
                       (F.col("g_over_1000") >= 2).alias("r4"),
-                      _true(F.col("g_sum") > 0.7 * F.col("contract_value")).alias("r5"),
+                      _true(10 * _cents("g_sum") > 7 * _cents("contract_value")).alias("r5"),
                       (_changed(F.col("g_count"), F.col("prev_count"))
                        & _changed(F.col("g_sum"), F.col("prev_sum"))).alias("r8"),
                       _changed(F.col("q"), F.col("prev_q")).alias("r9")))
@@ -109,7 +114,7 @@ WITH c AS (
     coalesce(c.amount >= 0.5 * c.contract_value, false) AS r1,
     coalesce(c.amount > 3000, false) AS r2,
     g2.n500 >= 3 AS r3, g2.n1000 >= 2 AS r4,
-    coalesce(g2.s > 0.7 * c.contract_value, false) AS r5,
+    coalesce(10 * CAST(round(100 * g2.s) AS BIGINT) > 7 * CAST(round(100 * c.contract_value) AS BIGINT), false) AS r5,
     date_diff('microsecond', c.created_at, c.decided_at) < 900000000 AS r6,
     coalesce(hour(c.created_at) >= 21 AND c.amount > 300, false) AS r7,
     coalesce(abs(g2.n / nullif(g2.pn, 0) - 1) >= 0.3, false) AND coalesce(abs(g2.s / nullif(g2.ps, 0) - 1) >= 0.3, false)
@@ -177,7 +182,7 @@ SCORE_TABLE_COLUMNS = "company_id bigint, driver_id bigint, origin_id bigint, or
 def score_append_sink(spark: SparkSession, base: str, table: str = "fraud_reliability_scores") -> DataFrame:
     """Append per-claim reliability from the fraud risk to the score table; returns this run's rows."""
     t = Tables(spark, base)
-    run_at = dt.datetime.now().replace(microsecond=0)
+    run_at = dt.datetime.now()
     scored = score_claims(build_reimbursement_facts(t.reimbursements, t.freights))
     append_table(build_score_rows(scored, run_at), table)
     stamp = F.lit(run_at).cast("timestamp_ntz")
@@ -362,7 +367,7 @@ def build_reliability_grades(claims: DataFrame) -> DataFrame:
 def reliability_score_job(spark: SparkSession, base: str, table: str = "grade_reliability_scores") -> DataFrame:
     """Grade every decided claim into a 0..1000 reliability index and append it to the score table."""
     t = Tables(spark, base)
-    run_at = dt.datetime.now().replace(microsecond=0)
+    run_at = dt.datetime.now()
     graded = build_reliability_grades(build_reimbursement_facts(t.reimbursements, t.freights))
     stamp = F.lit(run_at).cast("timestamp_ntz")
     rows = graded.select("company_id", "driver_id", F.col("claim_id").alias("origin_id"),

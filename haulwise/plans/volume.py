@@ -393,8 +393,9 @@ def build_volume_regressor(freights: DataFrame, seed: int = 42) -> DataFrame:
 
     Days are split 80/20 by a seeded hash of the date, so the split does not
     depend on partitioning. A gradient-boosted tree model competes with the
-    training mean on a validation fold carved from the training days; the
-    winner is refitted on all training days and scored on the holdout.
+    training mean on a validation fold, every fifth training day in hash order;
+    the winner is refitted on all training days and scored on the holdout. A
+    single training day leaves nothing to learn but the mean.
     Predictions are clipped at zero.
     """
     from pyspark.ml.feature import VectorAssembler
@@ -416,13 +417,16 @@ def build_volume_regressor(freights: DataFrame, seed: int = 42) -> DataFrame:
     def gbt():
         return GBTRegressor(maxDepth=3, maxIter=40, stepSize=0.1, seed=seed, subsamplingRate=0.8)
 
-    fit_part, val_part = train.filter(F.col("bucket") < 64), train.filter(F.col("bucket") >= 64)
-    val_model = gbt().fit(fit_part)
+    # One row per calendar day, so a single task can number them.
+    fold = (F.row_number().over(Window.orderBy("bucket", "date")) - 1) % 5
+    folds = train.withColumn("fold", fold)
+    fit_part, val_part = folds.filter("fold > 0"), folds.filter("fold = 0")
     fit_mean = fit_part.agg(F.avg("label")).first()[0] or 0.0
-    val = val_model.transform(val_part).agg(F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("m"),
+    learns = train.count() > 1
+    val = learns and gbt().fit(fit_part).transform(val_part).agg(F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("m"),
                                             F.avg(F.abs(F.lit(fit_mean) - F.col("label"))).alias("b")).first()
     train_mean = train.agg(F.avg("label")).first()[0] or 0.0
-    if val["m"] is not None and val["b"] is not None and val["m"] < val["b"]:
+    if learns and val["m"] < val["b"]:
         scored = gbt().fit(train).transform(test)
     else:
         scored = test.withColumn("prediction", F.lit(train_mean))

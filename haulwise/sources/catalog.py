@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +16,10 @@ from haulwise.sources.tables import Tables
 
 
 def sql_catalog(spark: SparkSession, folder: str, suffixes: tuple[str, ...] = (".sql",)) -> dict[str, DataFrame]:
-    """Run every SQL file of ``folder`` and register each result as a view named by the file stem.
+    """Run every SQL file of ``folder`` and register each result as a view.
 
+    The results are keyed by file stem; the view's name has an underscore for
+    whatever a name cannot hold (``B - timeline.sql`` is the view ``B_timeline``).
     The file texts are read with Spark (so the folder may be any Hadoop
     file system); only the statements reach the driver, never data. Each
     view is lazy. A file that fails to parse or resolve raises.
@@ -24,11 +28,11 @@ def sql_catalog(spark: SparkSession, folder: str, suffixes: tuple[str, ...] = ("
              .select(F.input_file_name().alias("path"), F.col("value").alias("sql")).collect())
     out = {}
     for row in sorted(files, key=lambda r: r["path"]):
-        name, ext = os.path.splitext(os.path.basename(row["path"]))
+        name, ext = os.path.splitext(os.path.basename(unquote(row["path"])))
         if ext not in suffixes:
             continue
         df = spark.sql(row["sql"])
-        df.createOrReplaceTempView(name)
+        df.createOrReplaceTempView(re.sub(r"\W+", "_", name))
         out[name] = df
     return out
 
@@ -56,8 +60,8 @@ def build_schema_summary(frames: dict[str, DataFrame]) -> DataFrame:
 
 def schema_summary(spark: SparkSession, base: str) -> DataFrame:
     """Columns in order with type and nullability of the freights, drivers and companies tables."""
-    t = Tables(spark, base)
-    return build_schema_summary({"freights": t.freights, "drivers": t.drivers, "companies": t.companies})
+    names = ("freights", "drivers", "companies")
+    return build_schema_summary({name: spark.read.parquet(f"{base}/{name}.parquet") for name in names})
 
 
 SCHEMA_SUMMARY_SQL = """

@@ -40,14 +40,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";
              timestamp_columns: tuple[str, ...] = ()) -> DataFrame:
     """Read CSV with a header against a declared schema; empty text is null.
 
-    Timestamp columns are read as text and parsed day-first or ISO, since
+    Quoted texts may hold line breaks, so a file is read by one task: write many
+    files rather than large ones. Timestamp columns are read as text and parsed day-first or ISO, since
     both spellings occur in exported sheets.
     """
     raw_schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in timestamp_columns else f.dataType,
                                              True) for f in schema.fields])
     df = (spark.read.schema(raw_schema).option("header", True).option("sep", sep).option("encoding", encoding)
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .option("mode", "FAILFAST").csv(path))
+          .option("multiLine", True).option("mode", "FAILFAST").csv(path))
     cols = []
     for f in schema.fields:
         c = F.col(f.name)

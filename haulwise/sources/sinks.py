@@ -17,14 +17,13 @@ def table_path(spark: SparkSession, table: str) -> str:
 
 
 def _register(spark: SparkSession, table: str, path: str, fmt: str) -> None:
-    if spark.catalog.tableExists(table):
-        spark.catalog.refreshTable(f"`{table}`")
-    else:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{table}` USING {fmt} LOCATION '{path}'")
+    """Name the files at ``path`` in the catalog with the schema that they have now; the files stay as they are."""
+    spark.sql(f"DROP TABLE IF EXISTS `{table}`")
+    spark.sql(f"CREATE TABLE `{table}` USING {fmt} LOCATION '{path}'")
 
 
 def overwrite_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:
-    """Replace ``table`` as a whole with ``df``."""
+    """Replace ``table`` as a whole with ``df``, columns included."""
     spark = df.sparkSession
     path = table_path(spark, table)
     df.write.mode("overwrite").format(fmt).save(path)
@@ -37,16 +36,3 @@ def append_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:
     path = table_path(spark, table)
     df.write.mode("append").format(fmt).save(path)
     _register(spark, table, path, fmt)
-
-
-def read_published(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read a published table by its folder."""
-    return spark.read.format(fmt).load(table_path(spark, table))
-
-
-def overwrite_path(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Replace the data set at ``path``."""
-    writer = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)

@@ -296,32 +296,27 @@ def test_polynomial_projection_weights_copies_by_the_trend(spark):
         assert math.isclose(out[day]["weight"], hist + want_w, rel_tol=1e-9)
 
 
-def test_console_cleaning_and_code_blocks_match_python_re(spark):
-    import re
-
+def test_console_text_and_fenced_blocks(spark):
     from haulwise.functions.text import clean_console_text, fenced_blocks
 
-    # Made-up console output and assistant answers.
-    texts = [
-        "\x1b[31mred\x1b[0m\n\n  \nok\r\nend  ",
-        "\x1b7saved\x1b8\x1b[2K\x1b[1;32mgreen\x1b[m  \nlast",
-        "Here: ```Python\nprint(1)\n``` then ```sql\tSELECT 1``` and ```python\n```",
-        "```SQL\nSELECT *\nFROM t\n```\n```python x = 1``` ```pythonic``` ```sql```",
-        "",
-        None,
-    ]
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    got = {r["i"]: r for r in df.select("i", clean_console_text("t").alias("c"), fenced_blocks("t", "python").alias("p"),
-                                        fenced_blocks("t", "sql").alias("s")).collect()}
-    ansi = re.compile(r"\x1B(?:[@-Z\\-_]|\[[0-?]*[ -/]*[@-~])")
-    for i, t in enumerate(texts):
-        if t is None:
-            assert got[i]["c"] is None and got[i]["p"] is None
-            continue
-        lines = ansi.sub("", t).splitlines()
-        assert got[i]["c"] == "\n".join(line for line in lines if line.strip())
-        assert got[i]["p"] == re.findall(r"```python\s+(.*?)```", t, re.DOTALL | re.IGNORECASE)
-        assert got[i]["s"] == re.findall(r"```sql\s+(.*?)```", t, re.DOTALL | re.IGNORECASE)
+    # Made-up console output and chat turns.
+    console = {
+        "\x1b[31mred\x1b[0m\n\n  \nok\r\nend  ": "red\nok\nend  ",
+        "\x1b7saved\x1b8\x1b[2K\x1b(B\x1b[1;32mgreen\x1b[m  \nlast": "savedgreen  \nlast",
+        "\x1b]0;a title\x07shown \x1b]8;;http://x\x1b\\link": "shown link",
+        "": "",
+    }
+    df = spark.createDataFrame([(k,) for k in console], "t string")
+    assert {r.t: r.c for r in df.select("t", clean_console_text("t").alias("c")).collect()} == console
+    turns = {
+        "Here:\n```Python\nprint(1)\n```\nthen\n~~~python title=x\na\n```\nb\n~~~~\n": ["print(1)\n", "a\n```\nb\n"],
+        "````python\n```\n````": ["```\n"],
+        "```python\n```": [""],
+        "```python\nunclosed": ["unclosed"],
+        "in ```python\nx``` line, ```pythonic\ny\n```": [],
+    }
+    df = spark.createDataFrame([(k,) for k in turns], "t string")
+    assert {r.t: r.p for r in df.select("t", fenced_blocks("t", "python").alias("p")).collect()} == turns
 
 
 def test_code_blocks_numbered_per_turn_and_language(spark):
@@ -330,13 +325,13 @@ def test_code_blocks_numbered_per_turn_and_language(spark):
     # Made-up chat turns.
     turns = spark.createDataFrame([
         (1, 0, "user", "please count rows"),
-        (1, 1, "assistant", "```sql\nSELECT count(*) FROM t\n``` or ```python\nlen(df)\n``` or ```SQL SELECT 2```"),
+        (1, 1, "assistant", "```sql\nSELECT count(*) FROM t\n```\nor\n```python\nlen(df)\n```\nor\n```SQL\nSELECT 2\n```"),
         (2, 0, "assistant", None),
     ], "conv_id long, turn long, role string, text string")
     rows = sorted((r["conv_id"], r["turn"], r["lang"], r["block_no"], r["code"])
                   for r in assistant.build_code_blocks(turns).collect())
     assert rows == [(1, 1, "python", 1, "len(df)\n"), (1, 1, "sql", 1, "SELECT count(*) FROM t\n"),
-                    (1, 1, "sql", 2, "SELECT 2")]
+                    (1, 1, "sql", 2, "SELECT 2\n")]
 
 
 @pytest.mark.parametrize("direction", ["previous", "next"])
