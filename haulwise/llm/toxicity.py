@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwise.llm.linear import SparseRows, fit_logistic, sigmoid
+from haulwise.session import computed_once
 
 #: Labelled rows to train on, at most (in expectation: they are drawn one by one).
 TRAINING_ROWS = 20_000
@@ -90,16 +91,33 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], i
     """A chain trained on at most about ``training_rows`` labelled documents.
 
     ``labels`` has the id and a 0/1 column per category; rows with a null are left out.
+    Only features that some category has more often than chance reach the driver.
     """
     labels = labels.dropna(subset=[id_column, *categories]).select(
         F.col(id_column).alias("id"), F.array(*[F.col(c).cast("double") for c in categories]).alias("known"))
     share = min(1.0, training_rows / max(1, labels.count()))
-    hashed = F.pandas_udf(lambda texts: texts.map(lambda t: features(t).astype(np.int64)), "array<long>")
+    hashed = F.pandas_udf(lambda texts: texts.map(features), "array<long>")
     # The sample's size is bounded, so it can go to every task.
     chosen = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).join(F.broadcast(labels.sample(share, seed=1)), "id")
-    rows = chosen.select("id", hashed("text").alias("found"), "known").toPandas().sort_values("id", kind="stable")
+    sample = computed_once(chosen.select("id", hashed("text").alias("found"), "known"))
+    telling = sample.select(F.array(*map(F.lit, _telling_features(sample, len(categories)))).cast("array<long>").alias("kept"), "*")
+    rows = telling.select("id", F.array_intersect("found", "kept").alias("found"), "known").toPandas().sort_values("id", kind="stable")
     known = np.array(rows["known"].tolist(), float).reshape(len(rows), len(categories))
-    return fit_chain([np.asarray(f, np.uint32) for f in rows["found"]], known)
+    return fit_chain([np.sort(np.asarray(f, np.uint32)) for f in rows["found"]], known)
+
+
+def _telling_features(sample: DataFrame, categories: int) -> list[int]:
+    """The features whose count among a category's rows is furthest above chance, for all categories."""
+    with_label = [F.sum(F.col("known")[k]) for k in range(categories)]
+    rows = sample.agg(F.count("*"), *with_label).first()
+    counts = sample.select(F.explode("found").alias("feature"), "known").groupBy("feature").agg(
+        F.count("*").alias("n"), *[s.alias(f"n{k}") for k, s in enumerate(with_label)]).filter("n > 2")
+    found = set()
+    for k in range(categories):
+        expected = F.col("n") * F.lit((rows[k + 1] or 0) / max(1, rows[0]))
+        above = counts.filter(F.col(f"n{k}") > expected).orderBy(((F.col(f"n{k}") - expected) ** 2 / expected).desc(), "feature")
+        found |= {r["feature"] for r in above.limit(FEATURES_KEPT).collect()}
+    return sorted(found)
 
 
 def category_probabilities(text: Column | str, chain: Sequence[Link]) -> Column:
