@@ -14,6 +14,7 @@ Layout:
                quantiles, statistics, reshaping, MLlib wrappers)
     plans      the analyses, one module per business question
     streaming  incremental versions of the ingest jobs
+    llm        operators that prepare text corpora for language models
 """
 
 __version__ = "0.1.0"

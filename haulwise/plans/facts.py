@@ -108,6 +108,32 @@ def build_reimbursement_facts(reimbursements: DataFrame, freights: DataFrame) ->
                     *[c for c in ("updated_at",) if c in reimbursements.columns]))
 
 
+def build_bonus_facts(bonuses: DataFrame, freights: DataFrame, drivers: DataFrame, companies: DataFrame) -> DataFrame:
+    """Every bonus with its contract's value, days, weekday, driver and carrier; what is missing is null."""
+    contract = freights.select(F.col("id").alias("contract_id"), (F.col("price") / 100).alias("contract_value"),
+                               "contract_days", "day_of_week", "driver_id", "company_id")
+    return (bonuses.select(F.col("id").alias("bonus_id"), "contract_id", (F.col("price") / 100).alias("value"), "updated_at")
+            .join(contract, "contract_id", "left")
+            .join(drivers.select(F.col("id").alias("driver_id"), F.col("name").alias("driver_name")), "driver_id", "left")
+            .join(companies.select(F.col("id").alias("company_id"), F.col("name").alias("company_name")), "company_id", "left"))
+
+
+def bonus_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Bonuses paid to drivers, in the context of their contracts."""
+    t = Tables(spark, base)
+    return conform(build_bonus_facts(t.bonuses, t.freights, t.drivers, t.companies),
+                   "bonus_id bigint, contract_id bigint, value double, updated_at timestamp_ntz, contract_value double, "
+                   "contract_days double, day_of_week string, driver_id bigint, driver_name string, company_name string")
+
+
+BONUS_FACTS_SQL = """
+SELECT b.id AS bonus_id, b.contract_id, b.price / 100 AS value, b.updated_at, f.price / 100 AS contract_value,
+       f.contract_days, f.day_of_week, f.driver_id, d.name AS driver_name, c.name AS company_name
+FROM driver_contract_bonuses b LEFT JOIN freights f ON f.id = b.contract_id
+LEFT JOIN drivers d ON d.id = f.driver_id LEFT JOIN companies c ON c.id = f.company_id
+"""
+
+
 REIMBURSEMENT_FACTS_COLUMNS = ("id bigint, contract_id bigint, company_id bigint, driver_id bigint, amount double, "
                                "contract_value double, contract_days double, weekday int, type string, "
                                "description string, created_at timestamp_ntz, decided_at timestamp_ntz")

@@ -367,3 +367,38 @@ def matching_features_job(spark: SparkSession, base: str, prefix: str = "matchin
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def build_course_match(attributes: DataFrame, freights: DataFrame) -> DataFrame:
+    """Per contract with a driver and demanded courses: how many the driver has taken, and the missing ones.
+
+    Courses are compared trimmed and in lower case; repeated ones count once.
+    """
+    course = F.lower(F.trim("course"))
+    named = attributes.withColumn("course", course).filter("course <> ''")
+    demanded = named.filter("freight_id is not null").select(F.col("freight_id").alias("contract_id"), "course").distinct()
+    taken = named.filter("driver_id is not null").select("driver_id", "course", F.lit(True).alias("taken")).distinct()
+    drivers = freights.filter("driver_id is not null").select(F.col("id").alias("contract_id"), "driver_id")
+    return (demanded.join(drivers, "contract_id").join(taken, ["driver_id", "course"], "left")
+            .groupBy("contract_id", "driver_id").agg(
+                F.count("*").alias("demanded"), F.count("taken").alias("held"),
+                F.sort_array(F.collect_list(F.when(F.col("taken").isNull(), F.col("course")))).alias("missing")))
+
+
+def course_match(spark: SparkSession, base: str) -> DataFrame:
+    """Courses that contracts demand against the courses that their drivers have taken."""
+    t = Tables(spark, base)
+    return conform(build_course_match(t.matching_attributes, t.freights),
+                   "contract_id bigint, driver_id bigint, demanded bigint, held bigint, missing array<string>")
+
+
+COURSE_MATCH_SQL = """
+WITH a AS (SELECT freight_id, driver_id, lower(trim(course)) AS course FROM matching_attributes WHERE trim(course) <> ''),
+d AS (SELECT DISTINCT freight_id, course FROM a WHERE freight_id IS NOT NULL),
+h AS (SELECT DISTINCT driver_id, course FROM a WHERE driver_id IS NOT NULL)
+SELECT f.id AS contract_id, f.driver_id, count(*) AS demanded, count(h.course) AS held,
+       coalesce(list(d.course ORDER BY d.course) FILTER (WHERE h.course IS NULL), []) AS missing
+FROM d JOIN freights f ON f.id = d.freight_id AND f.driver_id IS NOT NULL
+LEFT JOIN h ON h.driver_id = f.driver_id AND h.course = d.course
+GROUP BY f.id, f.driver_id
+"""

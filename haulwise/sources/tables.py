@@ -62,6 +62,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "ratings": _schema(
         ("freight_id", L), ("driver_id", L), ("company_id", L), ("rater", S), ("rating", I),
         ("created_at", TS)),
+    "driver_contract_bonuses": _schema(("id", L), ("contract_id", L), ("price", L), ("created_at", TS), ("updated_at", TS)),
+    "matching_attributes": _schema(("id", L), ("freight_id", L), ("driver_id", L), ("company_id", L), ("course", S),
+                                   ("truck_model", S), ("truck_deleted_at", TS)),
     "conversations": _schema(("conv_id", L), ("turn", L), ("role", S), ("text", S)),
 }
 
@@ -98,6 +101,14 @@ class Tables:
     def company_addresses(self) -> DataFrame:
         return self.table("company_addresses")
 
+    @cached_property
+    def bonuses(self) -> DataFrame:
+        return self.table("driver_contract_bonuses")
+
+    @cached_property
+    def matching_attributes(self) -> DataFrame:
+        return self.table("matching_attributes")
+
     @cached_property
     def drivers(self) -> DataFrame:
         return self.table("drivers")
