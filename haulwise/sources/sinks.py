@@ -17,9 +17,11 @@ def table_path(spark: SparkSession, table: str) -> str:
 
 
 def _register(spark: SparkSession, table: str, path: str, fmt: str) -> None:
-    """Name the files at ``path`` in the catalog with the schema that they have now; the files stay as they are."""
-    spark.sql(f"DROP TABLE IF EXISTS `{table}`")
-    spark.sql(f"CREATE TABLE `{table}` USING {fmt} LOCATION '{path}'")
+    """Name the files at ``path`` in the catalog, with the schema that they have."""
+    if spark.catalog.tableExists(table):
+        spark.catalog.refreshTable(f"`{table}`")
+    else:
+        spark.sql(f"CREATE TABLE `{table}` USING {fmt} LOCATION '{path}'")
 
 
 def overwrite_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:
@@ -27,6 +29,7 @@ def overwrite_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:
     spark = df.sparkSession
     path = table_path(spark, table)
     df.write.mode("overwrite").format(fmt).save(path)
+    spark.sql(f"DROP TABLE IF EXISTS `{table}`")  # the catalog entry only: the files are at a path of their own
     _register(spark, table, path, fmt)
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from haulwise.plans.lifecycle import CHANGE_LOG_COLUMNS, typed_changes
 from haulwise.operators.schema import conform
-from haulwise.session import checkpoint_dir
 from haulwise.sources.sinks import append_table
 from haulwise.sources.tables import SCHEMAS
 
@@ -49,9 +48,9 @@ def start_change_log_ingest(spark: SparkSession, folder: str, table: str = "frei
                             available_now: bool = True):
     """Start the ingest; with ``available_now`` it processes what is there and stops.
 
-    The checkpoint goes under the session's shared checkpoint folder.
+    Its progress is kept under ``spark.checkpoint.dir``, where a later session finds it.
     """
-    base = checkpoint_dir(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
     writer = (change_log_stream(spark, folder).writeStream.foreachBatch(_ingest_batch(table, quarantine))
