@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from haulwise.functions.time import hours_between, parse_log_long, parse_log_timestamp, plausible_year
 from haulwise.operators.scalars import attach_scalars
 from haulwise.operators.schema import conform
-from haulwise.operators.windows import neighbour_values
 from haulwise.plans.facts import dedup_change_log
 from haulwise.sources.sinks import overwrite_table
 from haulwise.sources.tables import Tables
@@ -130,25 +129,17 @@ def build_timeline(freights: DataFrame, histories: DataFrame) -> DataFrame:
     stage (position in EVENT_ORDER) and later (for start changes, whether
     the new start is later than the old one).
     """
-    h = dedup_change_log(histories)
     f = freights.select(F.col("id").alias("freight_id"), "type", "created_at", "start_at")
-    status_new = F.col("new_value")
-    first_driver = (h.filter((F.col("key") == "status") & (status_new == "200"))
-                    .groupBy("freight_id").agg(F.min(F.struct("created_at", "id")).alias("m"))
-                    .select("freight_id", F.lit("has_driver").alias("event_name"), F.col("m.id").alias("history_id"),
-                            F.col("m.created_at").alias("event_at"), F.lit(None).cast("boolean").alias("later")))
-    moves = (h.filter(F.col("key") == "start_at")
-             .select("freight_id", F.lit("start_at_change").alias("event_name"), F.col("id").alias("history_id"),
-                     F.col("created_at").alias("event_at"),
-                     (parse_log_timestamp("new_value") > parse_log_timestamp("old_value")).alias("later")))
-    cancels = (h.filter((F.col("key") == "status") & (status_new == "900"))
-               .select("freight_id", F.lit("canceled").alias("event_name"), F.col("id").alias("history_id"),
-                       F.col("created_at").alias("event_at"), F.lit(None).cast("boolean").alias("later")))
-    completions = (h.filter((F.col("key") == "status") & (status_new == "300"))
-                   .select("freight_id", F.lit("freight_completed").alias("event_name"),
-                           F.col("id").alias("history_id"), F.lit(None).cast("timestamp_ntz").alias("event_at"),
-                           F.lit(None).cast("boolean").alias("later")))
-    logged = first_driver.unionByName(moves).unionByName(cancels).unionByName(completions)
+    status = F.when(F.col("key") == "status", F.col("new_value"))
+    event = (F.when(F.col("key") == "start_at", "start_at_change").when(status == "200", "has_driver")
+             .when(status == "900", "canceled").when(status == "300", "freight_completed"))
+    changes = histories.withColumn("event_name", event).filter(F.col("event_name").isNotNull())
+    # One aggregate takes the first driver of a contract, and of other events one row per change-log id.
+    later = F.when(F.col("key") == "start_at", parse_log_timestamp("new_value") > parse_log_timestamp("old_value"))
+    logged = (changes.groupBy("freight_id", "event_name", F.when(F.col("event_name") != "has_driver", F.col("id")).alias("change"))
+              .agg(F.min(F.struct("created_at", "id", later.alias("later"))).alias("m"))
+              .select("freight_id", "event_name", F.col("m.id").alias("history_id"),
+                      F.col("m.created_at").alias("event_at"), "m.later"))
     joined = logged.join(f, "freight_id").withColumn(
         "event_at", F.when(F.col("event_name") == "freight_completed", F.col("start_at")).otherwise(F.col("event_at")))
     created = f.select("freight_id", F.lit("freight_created").alias("event_name"),
@@ -405,18 +396,17 @@ def build_state_at_horizons(events: DataFrame, horizons=None) -> DataFrame:
     """Distribution of contracts' latest event by each horizon of hours since creation.
 
     Each event is the latest of its contract from its own hours until the
-    next event's hours. Joining those intervals with the fixed horizon list
-    emits at most one row per contract and horizon; no event is replicated
-    to every horizon.
+    next event's hours, and is emitted for the horizons in between: at most one
+    row per contract and horizon. A contract has a handful of events, so a plain
+    window over each contract finds the next one.
     """
     hs = horizons or STATE_HORIZONS
     ev = events.filter(F.col("hours").isNotNull()).select("contract_id", "type", "event_name", "event_at", "stage",
                                                          "hours")
-    spans = neighbour_values(ev, ["contract_id"], ["event_at", "stage"], ["hours"], "next").withColumnRenamed(
-        "next_hours", "until")
-    grid = events.sparkSession.createDataFrame([(float(h),) for h in hs], "horizon double")
-    joined = spans.join(F.broadcast(grid), (grid.horizon >= spans.hours)
-                        & (spans.until.isNull() | (grid.horizon < spans.until)))
+    until = F.lead("hours").over(Window.partitionBy("contract_id").orderBy("event_at", "stage"))
+    within = F.filter(F.array(*[F.lit(float(h)) for h in hs]),
+                      lambda h: (h >= F.col("hours")) & (F.col("until").isNull() | (h < F.col("until"))))
+    joined = ev.withColumn("until", until).select("type", "event_name", F.explode(within).alias("horizon"))
     per = joined.groupBy("type", "horizon", "event_name").agg(F.count(F.lit(1)).alias("contracts"))
     return per.withColumn("share", F.col("contracts") / F.sum("contracts").over(Window.partitionBy("type", "horizon")))
 

@@ -65,6 +65,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "driver_contract_bonuses": _schema(("id", L), ("contract_id", L), ("price", L), ("created_at", TS), ("updated_at", TS)),
     "matching_attributes": _schema(("id", L), ("freight_id", L), ("driver_id", L), ("company_id", L), ("course", S),
                                    ("truck_model", S), ("truck_deleted_at", TS)),
+    "freight_codes": _schema(("id", L), ("vehicle", S), ("vehicle_reference_id", L), ("trailer", S),
+                             ("trailer_reference_id", L), ("load", S)),
+    "company_driver_marks": _schema(("company_id", L), ("driver_id", L), ("mark", S), ("created_at", TS), ("deleted_at", TS)),
     "conversations": _schema(("conv_id", L), ("turn", L), ("role", S), ("text", S)),
 }
 
@@ -109,6 +112,14 @@ class Tables:
     def matching_attributes(self) -> DataFrame:
         return self.table("matching_attributes")
 
+    @cached_property
+    def freight_codes(self) -> DataFrame:
+        return self.table("freight_codes")
+
+    @cached_property
+    def company_driver_marks(self) -> DataFrame:
+        return self.table("company_driver_marks")
+
     @cached_property
     def drivers(self) -> DataFrame:
         return self.table("drivers")
