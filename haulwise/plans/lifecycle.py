@@ -15,6 +15,7 @@ from haulwise.functions.time import hours_between, parse_log_long, parse_log_tim
 from haulwise.operators.scalars import attach_scalars
 from haulwise.operators.schema import conform
 from haulwise.plans.facts import dedup_change_log
+from haulwise.session import computed_once
 from haulwise.sources.sinks import overwrite_table
 from haulwise.sources.tables import Tables
 
@@ -207,13 +208,12 @@ def build_postponements(histories: DataFrame, freights: DataFrame, visits: DataF
         F.min("created_at").alias("first_move_at"))
     contracts = freights.select(F.col("id").alias("freight_id"), "type", (F.col("status") == 300).alias("completed"))
     rolled = per.join(contracts, "freight_id")
-    apps = (visits.filter(F.col("candidate_at").isNotNull()).select("freight_id", "candidate_at")
-            .join(rolled.select("freight_id", "first_move_at"), "freight_id")
-            .filter(F.col("candidate_at") < F.col("first_move_at"))
-            .groupBy("freight_id").agg(F.count(F.lit(1)).alias("applications")))
-    return (rolled.join(apps, "freight_id", "left")
-            .select(F.col("freight_id").alias("contract_id"), "type", "moves", "total_hours", "mean_hours",
-                    "first_move_at", "completed", F.coalesce("applications", F.lit(0)).alias("applications")))
+    applied = visits.select(F.col("freight_id").alias("applied_to"), "candidate_at")
+    before = (F.col("applied_to") == F.col("freight_id")) & (F.col("candidate_at") < F.col("first_move_at"))
+    columns = ["type", "moves", "total_hours", "mean_hours", "first_move_at", "completed"]
+    return (rolled.join(applied, before, "left")
+            .groupBy("freight_id", *columns).agg(F.count("candidate_at").alias("applications"))
+            .select(F.col("freight_id").alias("contract_id"), *columns, "applications"))
 
 
 POSTPONEMENT_COLUMNS = ("contract_id bigint, type int, moves bigint, total_hours double, mean_hours double, "
@@ -321,16 +321,16 @@ FROM c
 def build_postponement_funnel(post: DataFrame, histories: DataFrame) -> DataFrame:
     """Average monthly postponed contracts by type, prior applications and prior selection."""
     selections = (histories.filter((F.col("key") == "status") & (F.col("new_value") == "200"))
-                  .select(F.col("freight_id").alias("contract_id"), F.col("created_at").alias("sel_at")))
-    selected = (selections.join(post.select("contract_id", "first_move_at"), "contract_id")
-                .filter(F.col("sel_at") < F.col("first_move_at")).select("contract_id").distinct()
-                .withColumn("had_selection", F.lit(True)))
-    rows = (post.join(selected, "contract_id", "left")
-            .select("contract_id", "type", (F.col("applications") > 0).alias("had_application"),
-                    F.coalesce("had_selection", F.lit(False)).alias("had_selection"),
-                    F.trunc(F.to_date("first_move_at"), "month").alias("month")))
-    months = rows.agg(F.count_distinct("month").alias("months"))
-    per = rows.groupBy("type", "had_application", "had_selection").agg(F.count(F.lit(1)).alias("contracts"))
+                  .groupBy(F.col("freight_id").alias("contract_id")).agg(F.min("created_at").alias("selected_at")))
+    kinds = ["type", "had_application", "had_selection"]
+    monthly = computed_once(
+        post.join(selections, "contract_id", "left")
+        .select("type", (F.col("applications") > 0).alias("had_application"),
+                F.coalesce(F.col("selected_at") < F.col("first_move_at"), F.lit(False)).alias("had_selection"),
+                F.trunc(F.to_date("first_move_at"), "month").alias("month"))
+        .groupBy(*kinds, "month").agg(F.count(F.lit(1)).alias("contracts")))
+    months = monthly.agg(F.count_distinct("month").alias("months"))
+    per = monthly.groupBy(*kinds).agg(F.sum("contracts").alias("contracts"))
     return attach_scalars(per, months).withColumn("monthly_mean", F.col("contracts") / F.col("months"))
 
 
