@@ -1,10 +1,11 @@
-"""Licence notices in texts, recognised paragraph by paragraph.
-
-A logistic regression on words and pairs of words tells the families of licences from
-each other and from any other paragraph. It learns from the notices below, cut and
-padded with words of the corpus, and from paragraphs of the corpus as the unknown
-class. Scores are calibrated on paragraphs that the regression has not seen. A
-prediction counts only if one of the family's notices is largely in the paragraph.
+"""Licence notices in texts, also where they are wrapped over several lines.
+
+A passage is the fewest neighbouring lines, without a blank one between them, that
+largely hold a notice. Numbers do not count, so a notice stands for all versions of its
+licence. A logistic regression on words and pairs of words tells the families of
+licences from each other and from any other text. It learns from the notices below, cut
+and padded with words of the corpus, and from lines of the corpus as the unknown class.
+Scores are calibrated on lines that the regression has not seen.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3",
         "it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "SPDX-License-Identifier: GPL-3.0-or-later",
+        "SPDX-License-Identifier: GPL-2.0",
     ],
     "MIT": [
         "Released under the MIT License",
@@ -54,8 +56,8 @@ NOTICES = {
     ],
 }
 
-#: Documents whose paragraphs stand for the unknown class, at most (in expectation), and paragraphs of each.
-TRAINING_ROWS, TRAINING_PARAGRAPHS = 2000, 5
+#: Documents whose lines stand for the unknown class, at most (in expectation), and lines of each.
+TRAINING_ROWS, TRAINING_LINES = 2000, 5
 EXAMPLES = 150
 PROBABILITY, SIMILARITY = 0.5, 0.8
 WORD = re.compile(r"\w+")
@@ -66,12 +68,46 @@ def words_of(text: str) -> list[str]:
 
 
 def grams(words: Sequence[str]) -> set[str]:
-    """The distinct words and pairs of neighbouring words."""
+    """The distinct words and pairs of neighbouring words, numbers left out."""
+    words = [w for w in words if not w.isdigit()]
     return {*words, *map(" ".join, zip(words, words[1:]))}
 
 
+def find_passages(lines: Sequence[Sequence[str]], notices: Sequence[set[str]]) -> set[tuple[int, int]]:
+    """(first, last) line of every passage that largely holds one of the ``notices``; ``lines`` are lists of words."""
+    found, start = set(), 0
+    while start < len(lines):
+        stop, words = start, set()
+        while stop < len(lines) and lines[stop]:
+            words.update(lines[stop])
+            stop += 1
+        for notice in notices:
+            # Each missing word is a missing gram, which rules out nearly all texts at once.
+            single = {g for g in notice if " " not in g}
+            if len(single - words) <= (1 - SIMILARITY) * len(notice):
+                found.update(_passages_of(notice, single, lines, start, stop))
+        start = stop + 1
+    return found
+
+
+def _passages_of(notice: set[str], single: set[str], lines: Sequence[Sequence[str]], start: int, stop: int) -> Iterator[tuple[int, int]]:
+    """Passages with ``notice`` in a paragraph, the lines from ``start`` to before ``stop``; they do not overlap."""
+    for last in range(start, stop):
+        if single.isdisjoint(lines[last]):
+            continue
+        first, words = last, lines[last]
+        # Lines between the first and the last one belong to the notice as a whole, so they are not longer.
+        while (short := len(notice & grams(words)) < SIMILARITY * len(notice)) and first > start and \
+                len(words) - len(lines[last]) <= len(notice):
+            first -= 1
+            words = [*lines[first], *words]
+        if not short:
+            yield first, last
+            start = last + 1
+
+
 class Family(NamedTuple):
-    """A family's calibrated model and the pairs of words of its notices."""
+    """A family's calibrated model and the words and pairs of its notices."""
 
     name: str
     weights: dict[str, float]
@@ -85,14 +121,14 @@ class Family(NamedTuple):
         return float(sigmoid(np.array(self.slope * score + self.shift)))
 
     def similarity(self, found: set[str]) -> float:
-        """The largest share of a notice's words and pairs that are in the paragraph."""
+        """The largest share of a notice's words and pairs that are in the passage."""
         return max(len(notice & found) / len(notice) for notice in self.notices)
 
 
 def train_families(unknown: Sequence[Sequence[str]], notices: dict[str, list[str]] = NOTICES) -> list[Family]:
-    """Models of all families against each other and the ``unknown`` paragraphs (lists of words)."""
+    """Models of all families against each other and the ``unknown`` lines (lists of words)."""
     random = np.random.default_rng(1)
-    padding = [w for paragraph in unknown for w in paragraph] or ["the"]
+    padding = [w for line in unknown for w in line] or ["the"]
     known = {name: [grams(words_of(notice)) for notice in texts] for name, texts in notices.items()}
     rows, names = [], []
     for name, texts in notices.items():
@@ -101,11 +137,8 @@ def train_families(unknown: Sequence[Sequence[str]], notices: dict[str, list[str
             before, after = ([padding[i] for i in random.integers(0, len(padding), random.integers(0, 20))] for _ in range(2))
             rows.append(grams([*before, *kept, *after]))
             names.append(name)
-    for paragraph in unknown:
-        found = grams(paragraph)
-        if all(len(notice & found) < SIMILARITY * len(notice) for texts in known.values() for notice in texts):
-            rows.append(found)
-            names.append(None)
+    rows += map(grams, unknown)
+    names += [None] * len(unknown)
     order = random.permutation(len(rows))
     rows, names = [rows[i] for i in order], np.array(names, object)[order]
     columns = {g: i for i, g in enumerate(sorted(set().union(*(notice for texts in known.values() for notice in texts))))}
@@ -127,28 +160,36 @@ def train_families(unknown: Sequence[Sequence[str]], notices: dict[str, list[str
 
 
 def find_notices(text: str | None, families: Sequence[Family]) -> Iterator[tuple[int, str, float, float]]:
-    """(paragraph, family, probability, similarity) of each paragraph (line) with a confirmed notice."""
-    vocabulary = set().union(*(f.weights.keys() for f in families))
-    for number, paragraph in enumerate((text or "").split("\n")):
-        words = words_of(paragraph)
-        if vocabulary.isdisjoint(words):
-            continue
-        found = grams(words)
-        probability, family = max(((f.probability(found), f) for f in families), key=lambda p: p[0])
-        if probability >= PROBABILITY and (similarity := family.similarity(found)) >= SIMILARITY:
-            yield number, family.name, probability, similarity
+    """(line, family, probability, similarity) of each passage with a confirmed notice, by its first line."""
+    lines = [words_of(line) for line in (text or "").split("\n")]
+    seen = set()
+    for first, last in sorted(find_passages(lines, [notice for f in families for notice in f.notices])):
+        found = grams([w for line in lines[first:last + 1] for w in line])
+        held = [(f.probability(found), f.similarity(found), f.name) for f in families]
+        probability, similarity, name = max(h for h in held if h[1] >= SIMILARITY)
+        if probability >= PROBABILITY and (first, name) not in seen:
+            seen.add((first, name))
+            yield first, name, probability, similarity
+
+
+def unknown_lines(text: str | None, notices: Sequence[set[str]]) -> list[list[str]]:
+    """The first lines of ``text``, as lists of words, without blank ones and those of notices."""
+    lines = [words_of(line) for line in (text or "").split("\n")]
+    taken = {k for first, last in find_passages(lines, notices) for k in range(first, last + 1)}
+    return [words for k, words in enumerate(lines[:TRAINING_LINES]) if words and k not in taken]
 
 
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
                   notices: dict[str, list[str]] = NOTICES) -> DataFrame:
-    """Licence notices in ``docs``: id, paragraph (from 0), family, probability, similarity.
+    """Licence notices in ``docs``: id, paragraph, family, probability, similarity.
 
-    Texts without a notice, and null texts, give no row; a paragraph gives at most one,
-    the likeliest family. Repeated rows of ``docs`` give repeated rows.
+    ``paragraph`` is the line, from 0, on which the notice begins. Texts without a
+    notice, and null texts, give no row; a passage gives one, the likeliest family.
+    Repeated rows of ``docs`` give repeated rows.
     """
-    sample = docs.select(F.split(text, "\n").alias("p")).sample(min(1.0, TRAINING_ROWS / max(1, docs.count())), seed=1)
-    paragraphs = sample.select(F.explode(F.slice("p", 1, TRAINING_PARAGRAPHS)).alias("p")).toPandas()["p"]
-    families = train_families([words for p in paragraphs if (words := words_of(p))], notices)
+    sample = docs.select(F.col(text).alias("text")).sample(min(1.0, TRAINING_ROWS / max(1, docs.count())), seed=1).toPandas()["text"]
+    known = [grams(words_of(notice)) for texts in notices.values() for notice in texts]
+    families = train_families([words for value in sample for words in unknown_lines(value, known)], notices)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
