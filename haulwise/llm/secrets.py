@@ -1,7 +1,8 @@
 """Secrets in texts: known forms, and strings that compression cannot explain.
 
 Passwords and keys that follow a known form are found by pattern. Beyond these, a
-string next to a word like ``auth`` or ``key`` is measured: zstandard, primed with
+long string soon after a word like ``auth`` or ``key``, or in a list or key block that it
+opens, is measured: zstandard, primed with
 common identifiers and with the text around the string, compresses it, and what it
 adds to an empty frame is compared with its length. Words, paths and names that occur
 nearby cost a few bytes; random keys cost nearly all of theirs.
@@ -24,10 +25,15 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-#: A word that announces a secret, up to 24 characters on one line, then a string of 16 or more.
-SENSITIVE = re.compile(
-    r"(?:auth|bearer|credential|key|login|pass|private|pwd|secret|session|signature|token)"
-    r"[^\n]{0,24}?(?<![A-Za-z0-9+/_=.-])([A-Za-z0-9+/_=.-]{16,})", re.I | re.A)
+#: Characters between a word that announces secrets and a string, or between two such strings, at most.
+REACH = 24
+WORDS = "auth|bearer|credential|key|login|pass|private|pwd|secret|session|signature|token"
+#: The head of a key block, or a word that announces secrets and the bracket that it opens, if any.
+SENSITIVE = re.compile(rf"(-----)BEGIN [A-Z0-9 ]{{0,40}}KEY[A-Z ]{{0,10}}-----|(?:{WORDS})(?=(?:[^\[({{]{{0,{REACH}}}([\[({{]))?)", re.I | re.A)
+CLOSING = {"-----": "-----END", "[": "]", "(": ")", "{": "}"}
+STRING = re.compile(r"[A-Za-z0-9+/_=.-]{16,}")
+#: A sensitive name that is set without a space, as in ``AUTH_KEY=...``.
+NAMED = re.compile(rf"[\w.-]{{0,40}}?(?:{WORDS})[\w.-]{{0,{REACH}}}=(?=.{{16}})", re.I | re.A)
 
 #: Names and words that code and settings are full of.
 IDENTIFIERS = """
@@ -55,24 +61,52 @@ def marginal_bytes(candidate: str, around: str, identifiers: bytes = IDENTIFIERS
     return len(compressor.compress(candidate.encode())) - len(compressor.compress(b""))
 
 
+def announced_strings(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of all long strings in a sensitive context, across line breaks.
+
+    The context reaches a little beyond each sensitive word and each string in it, and
+    to the end of a list or key block that begins there.
+    """
+    words = SENSITIVE.finditer(text)
+    word, reach, closed = next(words, None), -1, -1
+    for m in STRING.finditer(text):
+        start, end = m.span()
+        while word and word.end() <= start:
+            opening = 1 if word[1] else 2
+            if word[opening] and word.start(opening) >= closed:
+                closed = text.find(CLOSING[word[opening]], word.end())
+                closed = len(text) if closed < 0 else closed
+            reach = max(reach, word.end() + REACH, closed)
+            word = next(words, None)
+        if named := NAMED.match(text, start, end):
+            start = named.end()
+            reach = max(reach, start)
+        if start <= reach:
+            reach = max(reach, end + REACH)
+            yield start, end
+
+
 def find_secrets(text: str, novel_share: float = NOVEL_SHARE) -> list[tuple[int, str, int]]:
     """(start, kind, end) of every secret in ``text``, by start and then in order of ``KINDS``.
 
     Positions count code points; ends are exclusive. Matches of one kind do not
     overlap, those of different kinds may. A string is ``novel`` if nothing else
-    covers part of it, a word before it is sensitive, it mixes digits and letters, and
-    it adds at least ``novel_share`` of its length to what the text around explains.
+    covers part of it, its context is sensitive, it mixes digits and letters, and it
+    adds at least ``novel_share`` of its length to what the text around explains.
     """
     found = [(m.start(), "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), "access", m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
-    known = sorted((start, end) for start, _, end in found)
-    for m in SENSITIVE.finditer(text):
-        start, end = m.span(1)
-        if any(a < end and start < b for a, b in known) or not (re.search("[0-9]", m[1]) and re.search("[A-Za-z]", m[1])):
+    known, next_known, covered = sorted((start, end) for start, _, end in found), 0, 0
+    for start, end in announced_strings(text):
+        while next_known < len(known) and known[next_known][0] < end:
+            covered = max(covered, known[next_known][1])
+            next_known += 1
+        candidate = text[start:end]
+        if covered > start or not (re.search("[0-9]", candidate) and re.search("[A-Za-z]", candidate)):
             continue
         around = text[max(0, start - AROUND):start] + text[end:end + AROUND]
-        if marginal_bytes(m[1], around) >= novel_share * len(m[1]):
+        if marginal_bytes(candidate, around) >= novel_share * len(candidate):
             found.append((start, "novel", end))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1])))
 
