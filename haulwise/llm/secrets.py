@@ -105,7 +105,10 @@ def find_secrets(text: str, novel_share: float = NOVEL_SHARE) -> list[tuple[int,
         candidate = text[start:end]
         if covered > start or not (re.search("[0-9]", candidate) and re.search("[A-Za-z]", candidate)):
             continue
-        around = text[max(0, start - AROUND):start] + text[end:end + AROUND]
+        # Copies of the string do not explain it; the wider cut keeps parts of copies out.
+        size = end - start
+        before, after = (part.replace(candidate, "\n" * size) for part in (text[max(0, start - AROUND - size):start], text[end:end + AROUND + size]))
+        around = before[-AROUND:] + after[:AROUND]
         if marginal_bytes(candidate, around) >= novel_share * len(candidate):
             found.append((start, "novel", end))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1])))
