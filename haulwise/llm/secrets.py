@@ -4,8 +4,9 @@ Passwords and keys that follow a known form are found by pattern. Beyond these,
 long string soon after a word like ``auth`` or ``key``, or in a list or key block that it
 opens, is measured: zstandard, primed with
 common identifiers and with the text around the string, compresses it, and what it
-adds to an empty frame is compared with its length. Words, paths and names that occur
-nearby cost a few bytes; random keys cost nearly all of theirs.
+adds to an empty frame is compared with what a random string of its characters and length
+adds. Words, paths and names that occur nearby cost a few bytes; random keys cost as much
+as others.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from random import Random
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pandas as pd
 import zstandard
@@ -50,6 +54,10 @@ username utf-8 validate value variable version warning webhook website window wo
 http://www. https://api. .com/ .org/ .json .yaml .html 0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ
 """.encode()
 
+#: Sets of characters that keys are made of, the narrowest first.
+ALPHABETS = ["0123456789ABCDEF", "0123456789abcdef", digits + ascii_uppercase, digits + ascii_lowercase,
+             digits + ascii_letters, digits + ascii_letters + "+/_=.-"]
+
 AROUND = 1000
 NOVEL_SHARE = 0.8
 
@@ -61,6 +69,13 @@ def marginal_bytes(candidate: str, around: str, identifiers: bytes = IDENTIFIERS
     return len(compressor.compress(candidate.encode())) - len(compressor.compress(b""))
 
 
+@lru_cache(10_000)
+def random_bytes(alphabet: str, length: int) -> int:
+    """The fewest bytes that one of three random strings adds."""
+    random = Random(length)
+    return min(marginal_bytes("".join(random.choices(alphabet, k=length)), "") for _ in range(3))
+
+
 def announced_strings(text: str) -> Iterator[tuple[int, int]]:
     """(start, end) of all long strings in a sensitive context, across line breaks.
 
@@ -92,7 +107,7 @@ def find_secrets(text: str, novel_share: float = NOVEL_SHARE) -> list[tuple[int,
     Positions count code points; ends are exclusive. Matches of one kind do not
     overlap, those of different kinds may. A string is ``novel`` if nothing else
     covers part of it, its context is sensitive, it mixes digits and letters, and it
-    adds at least ``novel_share`` of its length to what the text around explains.
+    adds at least ``novel_share`` of what a random string would to the text around.
     """
     found = [(m.start(), "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), "access", m.end()) for m in ACCESS.finditer(text)]
@@ -109,7 +124,8 @@ def find_secrets(text: str, novel_share: float = NOVEL_SHARE) -> list[tuple[int,
         size = end - start
         before, after = (part.replace(candidate, "\n" * size) for part in (text[max(0, start - AROUND - size):start], text[end:end + AROUND + size]))
         around = before[-AROUND:] + after[:AROUND]
-        if marginal_bytes(candidate, around) >= novel_share * len(candidate):
+        alphabet = next(a for a in ALPHABETS if set(candidate) <= set(a))
+        if marginal_bytes(candidate, around) >= novel_share * random_bytes(alphabet, size):
             found.append((start, "novel", end))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1])))
 
