@@ -6,7 +6,8 @@ different directions (Subramanya et al., 2019), and a few far ones. The lists th
 vector gets in its shards are united. A search goes greedily from a shard's medoids
 towards each vector and, once within range, expands everything in range. Links are
 verified in double precision. Their recall is audited against all vectors for a sample
-of queries, and the shards overlap more until it suffices.
+of queries, and the shards overlap more until it suffices. Where links are too rare for
+that, they overlap more until hardly any vector gets its first link by it.
 
 No list of pairs leaves a task: a shard reports how many links each vector has and the
 smallest vector that it reaches there, so the output grows with the vectors even where
@@ -29,7 +30,9 @@ from haulwise.session import computed_once
 CENTRE_SAMPLE = 20_000
 SHARD_ROWS = 2000
 NEAR, FAR, DEGREE, BEAM, MEDOIDS = 48, 16, 24, 8, 8
-AUDITED, RECALL = 500, 0.95
+RECALL = 0.95
+#: Queries that an audit begins with, those that should have links, and the most that are drawn for it (in expectation).
+AUDITED, AUDITED_LINKED, AUDITED_MOST = 500, 100, 8000
 SLACK = 1e-5
 
 
@@ -129,7 +132,7 @@ def _medoids(vectors: np.ndarray) -> np.ndarray:
 
 
 def _search_shard(rows: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Links of a shard's vectors: id, n_links, root (the smallest id reached within the shard)."""
+    """Links of a shard's vectors: id, n_links, n_near (without copies), root (the smallest id reached within the shard)."""
     rows = rows.sort_values("id", ignore_index=True)
     exact, ids, copies = _unit(rows["vector"]), rows["id"].to_numpy(), rows["copies"].to_numpy()
     vectors, shard = exact.astype(np.float32), rows["shard"][0]
@@ -139,7 +142,8 @@ def _search_shard(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     here = ids[places] == neighbours  # others are searched in the shards that hold them
     owners = np.repeat(np.arange(len(ids)), rows["neighbours"].map(len))[here]
     first, neighbours = np.searchsorted(owners, np.arange(len(ids) + 1)), places[here]
-    starts, links, root = _medoids(vectors), np.zeros(len(rows), np.int64), np.arange(len(rows))
+    starts, root = _medoids(vectors), np.arange(len(rows))
+    links, near = np.zeros((2, len(rows)), np.int64)
     for start in range(0, len(rows), 256):
         queries = np.arange(start, min(start + 256, len(rows)))
         q, v = search_range(vectors, first, neighbours, starts, queries, least - SLACK)
@@ -153,7 +157,8 @@ def _search_shard(rows: pd.DataFrame, least: float) -> pd.DataFrame:
             common = np.where((shards[a][:, :, None] == shards[b][:, None, :]).any(2), shards[a], np.iinfo(np.int64).max)
             counts = common.min(1, initial=np.iinfo(np.int64).max) == shard
             np.add.at(links, a[counts], copies[b[counts]])
-    return pd.DataFrame({"id": ids, "n_links": links, "root": ids[root]})
+            np.add.at(near, a[counts], 1)
+    return pd.DataFrame({"id": ids, "n_links": links, "n_near": near, "root": ids[root]})
 
 
 def _in_shards(vectors: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
@@ -167,7 +172,7 @@ def _in_shards(vectors: DataFrame, centres: np.ndarray, overlap: int) -> DataFra
 
 
 def link_vectors(vectors: DataFrame, centres: np.ndarray, overlap: int, least: float) -> DataFrame:
-    """(id, n_links, root) per row of ``vectors`` (id, vector, copies) and shard."""
+    """(id, n_links, n_near, root) per row of ``vectors`` (id, vector, copies) and shard."""
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         ids, (owners, neighbours) = rows["id"].to_numpy(), build_graph(_unit(rows["vector"], np.float32))
         return pd.DataFrame({"id": ids, "neighbours": np.split(ids[neighbours], np.searchsorted(owners, np.arange(1, len(ids))))})
@@ -176,22 +181,26 @@ def link_vectors(vectors: DataFrame, centres: np.ndarray, overlap: int, least: f
     lists = members.select("shard", "id", "vector").groupBy("shard").applyInPandas(build, "id long, neighbours array<long>")
     graph = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
     return members.join(graph, "id").groupBy("shard").applyInPandas(
-        lambda rows: _search_shard(rows, least), "id long, n_links long, root long")
+        lambda rows: _search_shard(rows, least), "id long, n_links long, n_near long, root long")
 
 
 def count_links(vectors: DataFrame, queries: DataFrame, least: float) -> dict[int, int]:
-    """How many rows of ``vectors`` each query is linked with, itself included, by comparing all. ``queries`` is small."""
+    """How many other ``vectors`` each query is linked with, by comparing all. ``queries`` is small."""
     rows = queries.select("id", "vector").toPandas()
+    if rows.empty:
+        return {}
     ids, sought = rows["id"].to_numpy(), _unit(rows["vector"])
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = np.zeros(len(ids), np.int64)
         for batch in batches:
-            for part in (batch.iloc[start:start + 4096] for start in range(0, len(batch), 4096)):
-                found += ((sought @ _unit(part["vector"]).T >= least) * part["copies"].to_numpy()).sum(1)
+            size = max(1, 2_000_000 // max(1, len(ids)))
+            for part in (batch.iloc[start:start + size] for start in range(0, len(batch), size)):
+                linked = sought @ _unit(part["vector"]).T >= least
+                found += (linked & (ids[:, None] != part["id"].to_numpy())).sum(1)
         yield pd.DataFrame({"id": ids, "n": found})
 
-    counted = vectors.select("vector", "copies").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counted = vectors.select("id", "vector").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     return {r["id"]: r["n"] for r in counted.collect()}
 
 
@@ -225,18 +234,35 @@ def _audited_links(vectors: DataFrame, n: int, least: float, recall: float) -> D
     """Links of shards that overlap enough for an audited ``recall``."""
     sample = _unit(vectors.select("vector").sample(min(1.0, CENTRE_SAMPLE / n), seed=1).toPandas()["vector"])
     centres = fit_centres(sample, max(1, min(len(sample), round(n / SHARD_ROWS)))) if len(sample) else np.ones((1, 1))
-    queries = computed_once(vectors.sample(min(1.0, AUDITED / n), seed=2))
-    true = count_links(vectors, queries, least)
-    overlap = min(2, len(centres))
+    true = _audit_queries(vectors, n, least)
+    overlap, linked_before = min(2, len(centres)), None
     while True:
         linked = computed_once(link_vectors(vectors, centres, overlap, least))
-        found = linked.join(F.broadcast(queries.select("id", "copies")), "id").groupBy("id", "copies").agg(F.sum("n_links").alias("n"))
-        reached = sum(r["n"] + r["copies"] for r in found.collect())
-        if overlap == len(centres) or reached >= recall * sum(true.values()):
+        if overlap == len(centres):
+            return linked
+        if len(true) >= AUDITED_LINKED:
+            found = linked.filter(F.col("id").isin(list(true))).groupBy("id").agg(F.sum("n_near").alias("n")).collect()
+            enough = np.sum([r["n"] / true[r["id"]] for r in found]) >= recall * len(true)
+        else:
+            with_links = linked.filter("n_near > 0").select("id").distinct().count()
+            enough = linked_before is not None and linked_before >= recall * with_links
+            linked_before = with_links
+        if enough:
             return linked
         overlap = min(2 * overlap, len(centres))
 
 
+def _audit_queries(vectors: DataFrame, n: int, least: float) -> dict[int, int]:
+    """Random vectors that are linked with others, and with how many; few or none if links are rare."""
+    drawn = AUDITED
+    while True:
+        queries = computed_once(vectors.sample(min(1.0, drawn / n), seed=2))
+        true = {key: count for key, count in count_links(vectors, queries, least).items() if count}
+        if len(true) >= AUDITED_LINKED or drawn >= min(n, AUDITED_MOST):
+            return true
+        drawn = min(4 * drawn, AUDITED_MOST)
+
+
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all embeddings: vec_id, n_links, component_id, kept."""
     return near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), least=0.95)
