@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 SHORTEST = 5
 COVERAGE = 0.8
+#: So many words of an item are a passage of it, however long the item is.
+PASSAGE = 40
 BLOCK_CHARACTERS = 20_000_000
 WORD = re.compile(r"\w+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -92,8 +94,8 @@ class ItemBlock:
                 self.seeds[seed].add(len(self.items) - 1)
         self.sorted = np.sort(np.fromiter(self.seeds, np.uint64, len(self.seeds)))
 
-    def compare(self, text: str | None) -> Iterator[tuple[object, float]]:
-        """(key, share of the item's words covered by tiles) of every item that shares a seed with ``text``."""
+    def compare(self, text: str | None) -> Iterator[tuple[object, int, float]]:
+        """(key, number and share of the item's words covered by tiles) of every item that shares a seed with ``text``."""
         words = np.array([self.ids.get(w, 0) for w in _words(text)], np.int64)
         shared: dict[int, set[int]] = defaultdict(set)
         hashes = running_hashes(words, self.shortest)
@@ -105,7 +107,8 @@ class ItemBlock:
             places = np.array(sorted(places))
             # Only words inside seeds can be in a tile; a 0 stands for whatever was between them.
             part = np.insert(words[places], np.flatnonzero(np.diff(places) > 1) + 1, 0)
-            yield key, sum(length for _, _, length in tiles(item, part, self.shortest)) / len(item)
+            covered = sum(length for _, _, length in tiles(item, part, self.shortest))
+            yield key, covered, covered / len(item)
 
     def _known(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.sorted):
@@ -116,8 +119,8 @@ class ItemBlock:
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, shortest: int = SHORTEST,
                        id_column: str = "doc_id", text: str = "text", item_column: str = "item_id",
-                       item_text: str = "text") -> DataFrame:
-    """(id, item, coverage) where tiles cover at least ``coverage`` of the item's words.
+                       item_text: str = "text", passage: int = PASSAGE) -> DataFrame:
+    """(id, item, coverage) where tiles cover at least ``coverage`` of the item's words, or ``passage`` words.
 
     Words are runs of letters, digits and underscores in lower case. Items of fewer
     than ``shortest`` words, and null texts, match nothing. Each row of ``docs`` counts by itself, repeated rows too. Without
@@ -134,7 +137,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, coverage: float =
             items = ItemBlock(shared.value, shortest)
             for batch in batches:
                 rows = [(key, item, share) for key, value in zip(batch["id"], batch["text"])
-                        for item, share in items.compare(value) if share >= coverage]
+                        for item, covered, share in items.compare(value) if share >= coverage or covered >= passage]
                 yield pd.DataFrame(rows, columns=[id_column, item_column, "coverage"])
 
         return narrow.mapInPandas(compare, out)
