@@ -1,0 +1,37 @@
+"""Running sums within keys of any size.
+
+Rows are dealt to contiguous slices of the order, so a key that holds a third of
+all rows lies in many slices. Each slice sums its own rows. What a key has in
+earlier slices is added from a table of two rows per slice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from haulwise.session import computed_once
+
+
+def running_sums(df: DataFrame, key: str, order: list[str], sums: dict[str, str]) -> DataFrame:
+    """``df`` with a new column for each of ``sums`` (new name: summed column).
+
+    It holds the sum over the rows of the same ``key`` up to this one, in
+    ascending ``order``, nulls first. Rows that are equal in ``order`` get
+    different sums, in any order. ``key`` must not be null. The result is
+    computed once and does not change when it is read again.
+    """
+    names = list(sums)
+    inside = Window.partitionBy("_slice", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    dealt = df.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id())
+    local = computed_once(dealt.select("*", *[F.sum(c).over(inside).alias(name) for name, c in sums.items()]))
+    # Only the last key of a slice can go on in the next one.
+    ends = local.groupBy("_slice", key).agg(*[F.max(n).alias(n) for n in names]).groupBy("_slice").agg(
+        F.min(key).alias("first"), F.max_by(F.struct(key, *names), key).alias("last"))
+    zero = [F.lit(0).cast("long").alias(n) for n in names]
+    asked = ends.select("_slice", F.lit(0).alias("kind"), F.col("first").alias(key), *zero)
+    given = ends.select("_slice", F.lit(1).alias("kind"), "last.*")
+    before = Window.partitionBy(key).orderBy("_slice", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    carried = asked.union(given).select("_slice", key, "kind", *[F.sum(n).over(before).alias(f"_{n}") for n in names])
+    joined = local.join(F.broadcast(carried.filter("kind = 0").drop("kind")), ["_slice", key], "left")
+    return joined.select(*df.columns, *[(F.col(n) + F.coalesce(f"_{n}", F.lit(0))).alias(n) for n in names])
