@@ -3,12 +3,12 @@
 A passage counts if it has ``WINDOW`` bytes or more. What repeats is read off a
 Burrows-Wheeler transform of the places where texts might agree:
 
-1. Every window is dealt by its anchor, the 25 bytes in it with the least hash.
-   Equal windows have equal anchors, so they meet, wherever they come from. A run
-   of windows with one anchor travels as a single string, once per batch of
-   documents.
-2. Anchors that only one document has are dropped. The strings of the others are
-   cut into shards, and each shard gets its own transform.
+1. Every window has an anchor, the 25 bytes in it with the least hash. Equal windows
+   have equal anchors. Short hashes of the anchors tell which of them more than one
+   document has; only their windows go on.
+2. These are dealt by their anchors, so that equal windows meet, wherever they come
+   from. A run of windows with one anchor travels as a single string, once per batch
+   of documents. The strings are cut into shards, and each shard gets its own transform.
 3. The transforms are merged by refining their interleave: suffixes known to be in
    order by some characters are put in order by some more before these. That needs
    only the characters in the transforms, not the suffixes. Suffixes that still agree
@@ -30,7 +30,7 @@ WINDOW = 50
 ANCHOR = 25
 SPAN = WINDOW - ANCHOR  # a window has its anchor after 0 to SPAN bytes
 #: Bytes of text that one task takes at once.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 #: Characters of one transform; three ranks of that size fit into 63 bits.
 SHARD = 1 << 21
 #: Characters that stand for an anchor in its strings. The first is no byte of any UTF-8 text.
@@ -121,26 +121,62 @@ def _pieces(data: np.ndarray, at: np.ndarray, size: np.ndarray) -> np.ndarray:
     return data[np.repeat(at - before, size) + np.arange(size.sum())]
 
 
+def _names(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Short names of anchors: the part that compares them, and 32 bits that it knows them by."""
+    part = (hashes >> np.uint64(24)) % np.uint64(parts)
+    return (part << np.uint64(32)) | ((hashes >> np.uint64(24)) // np.uint64(parts) & np.uint64(0xFFFFFFFF))
+
+
+def _by_part(names: np.ndarray) -> dict[int, np.ndarray]:
+    """Sorted ``names`` as the 32 bits of each part."""
+    parts, low = np.unique(names >> np.uint64(32), return_index=True)
+    return dict(zip(parts.tolist(), np.split(names.astype("<u4"), low[1:])))
+
+
 class Batch:
-    """The distinct runs of a batch of documents, in the order in which all tasks list them."""
+    """The texts of a batch of documents, one after the other, and the runs of their windows."""
 
-    def __init__(self, docs: pa.Table, parts: int):
-        # Both readings of a batch must see the same order, and a first document before its copies.
+    def __init__(self, docs: pa.Table):
+        # All readings of a batch must see the same order, and a first document before its copies.
         self.docs = docs.sort_by([("id", "ascending"), ("text", "ascending")]).combine_chunks()
-        texts = self.docs["text"].chunk(0) if self.docs.num_rows else pa.array([], pa.binary())
-        self.starts = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-        self.data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[self.starts[0]:self.starts[-1]]
-        self.starts -= self.starts[0]
+        texts = self.docs["text"].chunk(0) if self.docs.num_rows else pa.array([b""], pa.binary())[:0]
+        starts = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+        self.data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[starts[0]:starts[-1]]
+        self.starts = starts - starts[0]
+        self.ids = self.docs["id"].combine_chunks().fill_null(LAST).to_numpy()
         self.key, self.at, self.windows, self.left = anchored_runs(self.data, self.starts[:-1])
         self.doc = np.searchsorted(self.starts, self.at, side="right") - 1
-        self.ids = self.docs["id"].fill_null(LAST).to_numpy()
+
+    def names(self, parts: int) -> dict[int, np.ndarray]:
+        """The names of all anchors by part, those of several documents twice."""
+        held = np.unique((self.key & ~LOW) | self.doc.astype(np.uint64)) & ~LOW
+        again = np.r_[False, held[1:] == held[:-1]]
+        several = np.unique(held[again])
+        return _by_part(np.sort(_names(np.r_[held[~again], several], parts)))
+
+    def keep_shared(self, parts: int, shared: dict[int, bytes]) -> None:
+        """Keep the runs whose anchors are ``shared``, and list the distinct ones by part."""
+        names = np.concatenate([np.empty(0, np.uint64), *[np.frombuffer(v, "<u4") | np.uint64(p << 32) for p, v in sorted(shared.items())]])
+        own = _names(self.key, parts)
+        found = np.searchsorted(names, own)
+        kept = np.append(names, np.uint64(LAST))[found] == own
+        self.key, self.at, self.windows, self.left, self.doc = (c[kept] for c in (self.key, self.at, self.windows, self.left, self.doc))
         self.first = first_alike(self.data, self.at, self.windows + WINDOW - 1, self.left)
         distinct = np.flatnonzero(self.first == np.arange(len(self.first)))
-        part = ((self.key[distinct] >> np.uint64(24)) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+        part = (own[kept][distinct] >> np.uint64(32)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         self.distinct, part = distinct[order], part[order]
         self.bounds = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True]) if len(part) else np.array([0])
-        self.parts = part[self.bounds[:-1]].astype(np.int64)
+        self.parts = part[self.bounds[:-1]]
+
+
+def _shared_names(parts: pa.Table) -> pa.Table:
+    """For each batch, which of its anchors of one part more than one document has."""
+    asked = [np.frombuffer(d, "<u4") for d in parts["names"].to_pylist()]
+    names, counts = np.unique(np.concatenate(asked), return_counts=True)
+    shared = np.append(counts > 1, False)
+    replies = [np.unique(a[shared[np.searchsorted(names, a)]]).tobytes() for a in asked]
+    return parts.set_column(2, "names", pa.array(replies, pa.binary()))
 
 
 def _packed_runs(batch: Batch) -> list[bytes]:
@@ -215,7 +251,7 @@ def _repeated_windows(parts: pa.Table) -> pa.Table:
 
     Returns, for each batch, triples (number of the run, first and last such window).
     """
-    batches = [_unpacked_runs(p) for p in parts["runs"].to_pylist()]
+    batches = [_unpacked_runs(p) for p in parts["data"].to_pylist()]
     key, first, windows, left, text = (np.concatenate(c) for c in zip(*batches))
     size = windows + SPAN - 1
     at = np.cumsum(size) - size
@@ -258,14 +294,13 @@ def _repeated_windows(parts: pa.Table) -> pa.Table:
     bounds = np.cumsum([0, *[len(b[0]) for b in batches]])
     rows = np.searchsorted(found[:, 0], bounds)
     replies = [(found[low:high] - [start, 0, 0]).astype("<i4").tobytes() for low, high, start in zip(rows, rows[1:], bounds)]
-    return pa.table({"batch": parts["batch"], "part": parts["part"], "seen": pa.array(replies, pa.binary())})
+    return parts.set_column(3, "data", pa.array(replies, pa.binary()))
 
 
-def _without_seen(batch: Batch, replies: pa.Table) -> pa.Table:
+def _without_seen(batch: Batch, replies: dict[int, bytes]) -> pa.Table:
     """Documents of a batch without the windows that earlier documents have."""
-    starts, stops = [], []
     low = dict(zip(batch.parts.tolist(), batch.bounds.tolist()))
-    seen = [np.frombuffer(s, "<i4").reshape(-1, 3) + [low[p], 0, 0] for p, s in zip(replies["part"].to_pylist(), replies["seen"].to_pylist())]
+    seen = [np.frombuffer(s, "<i4").reshape(-1, 3) + [low[p], 0, 0] for p, s in replies.items()]
     seen = np.concatenate([np.empty((0, 3), np.int64), *seen])
     # What is known of a run holds wherever it stands in the batch.
     seen[:, 0] = batch.distinct[seen[:, 0]]
@@ -310,17 +345,34 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     parts = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // batch_bytes
     dealt = rows.withColumn("batch", F.pmod(F.xxhash64("id", "text"), F.lit(parts)))
 
-    def runs(group: pa.Table) -> pa.Table:
-        batch = Batch(group, parts)
-        return pa.table({"batch": pa.array([group["batch"][0].as_py()] * len(batch.parts), pa.int64()), "part": batch.parts,
-                         "runs": pa.array(_packed_runs(batch), pa.binary())})
+    def message(group: pa.Table, names: dict[int, bytes], data: dict[int, bytes]) -> pa.Table:
+        return pa.table({"batch": pa.array([group["batch"][0].as_py()] * len(names), pa.int64()), "part": pa.array(names, pa.int64()),
+                         "names": pa.array(names.values(), pa.binary()), "data": pa.array([data.get(p) for p in names], pa.binary())})
 
-    def remove(group: pa.Table, replies: pa.Table) -> pa.Table:
-        return _without_seen(Batch(group, parts), replies)
+    def read(group: pa.Table, replies: pa.Table) -> tuple[Batch, dict[int, bytes], dict[int, bytes]]:
+        part = replies["part"].to_pylist()
+        names, data = (dict(zip(part, replies[c].to_pylist())) for c in ("names", "data"))
+        batch = Batch(group)
+        batch.keep_shared(parts, names)
+        return batch, names, data
+
+    def ask(group: pa.Table) -> pa.Table:
+        return message(group, {p: v.tobytes() for p, v in Batch(group).names(parts).items()}, {})
 
-    seen = (dealt.groupBy("batch").applyInArrow(runs, "batch long, part long, runs binary")
-            .groupBy("part").applyInArrow(_repeated_windows, "batch long, part long, seen binary"))
-    kept = dealt.groupBy("batch").cogroup(seen.groupBy("batch")).applyInArrow(
+    def send(group: pa.Table, replies: pa.Table) -> pa.Table:
+        batch, names, _ = read(group, replies)
+        packed = dict(zip(batch.parts.tolist(), _packed_runs(batch)))
+        return message(group, {p: names[p] for p in packed}, packed)
+
+    def remove(group: pa.Table, replies: pa.Table) -> pa.Table:
+        batch, _, data = read(group, replies)
+        return _without_seen(batch, data)
+
+    # One job from end to end, so that the texts are dealt to batches once and read there three times.
+    form, batches = "batch long, part long, names binary, data binary", dealt.groupBy("batch")
+    shared = batches.applyInArrow(ask, form).groupBy("part").applyInArrow(_shared_names, form)
+    seen = batches.cogroup(shared.groupBy("batch")).applyInArrow(send, form).groupBy("part").applyInArrow(_repeated_windows, form)
+    kept = batches.cogroup(seen.groupBy("batch")).applyInArrow(
         remove, "id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
     return kept.withColumnRenamed("id", id_column)
 
