@@ -90,13 +90,27 @@ def first_last_non_null(df: DataFrame, keys: Sequence[str], order: Sequence[Colu
     return df.groupBy(*keys).agg(*aggs)
 
 
-def running_totals(df: DataFrame, part: Sequence[str], order: Sequence[Column],
-                   columns: dict[str, str]) -> DataFrame:
-    """Add cumulative sums ``{new_name: source_column}`` per ``part`` in ``order``."""
-    w = Window.partitionBy(*part).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
-    for new, src in columns.items():
-        df = df.withColumn(new, F.sum(src).over(w))
-    return df
+def running_totals(df: DataFrame, part: Sequence[str], order: Sequence, columns: dict[str, str]) -> DataFrame:
+    """Add cumulative sums ``{new_name: source_column}`` per ``part`` in ``order``.
+
+    Rows that are equal in ``order`` get different sums, in any order. As in
+    ``runs_of_equal_values``, a large key is cut into slices, and what it has in
+    earlier slices is added from a table of at most two rows per slice.
+    """
+    from haulwise.operators.quantiles import _attach_boundaries, slice_boundaries
+
+    keys, ords = list(part), _cols(order)
+    w = Window.partitionBy("_pid", *keys).orderBy(*ords)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranged = df.repartitionByRange(*keys, *ords).withColumn("_pid", F.spark_partition_id())
+    local = computed_once(ranged.select(
+        "*", *[F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(new) for new, c in columns.items()],
+        *[F.sum(c).over(whole).alias(f"_all_{new}") for new, c in columns.items()]))
+    bounds = slice_boundaries(local, keys, {f"_before_{new}": F.col(f"_all_{new}") for new in columns})
+    earlier = Window.partitionBy("k").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    bounds = bounds.select("_pid", "k", *[F.sum(f"_before_{new}").over(earlier).alias(f"_before_{new}") for new in columns])
+    return _attach_boundaries(local, bounds, keys).select(
+        *df.columns, *[(F.col(new) + F.coalesce(f"_before_{new}", F.lit(0))).alias(new) for new in columns])
 
 
 def neighbour_values(df: DataFrame, part: Sequence[str], order: Sequence, columns: Sequence[str],

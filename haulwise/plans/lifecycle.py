@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from haulwise.functions.time import hours_between, parse_log_long, parse_log_timestamp, plausible_year
 from haulwise.operators.scalars import attach_scalars
 from haulwise.operators.schema import conform
+from haulwise.operators.windows import running_totals
 from haulwise.plans.facts import dedup_change_log
 from haulwise.session import computed_once
 from haulwise.sources.sinks import overwrite_table
@@ -246,6 +247,53 @@ FROM per p JOIN freights f ON f.id = p.freight_id
 """
 
 
+def build_postponement_facts(histories: DataFrame, freights: DataFrame) -> DataFrame:
+    """Every move of a start to a later time, with what was logged before the old start.
+
+    Moves and status changes of a contract are put in one order: a move at its
+    old start, a change when it was logged. Running counts along that order give
+    each move its applications and selections, without pairing moves with changes.
+    """
+    h = dedup_change_log(histories.filter(F.col("key").isin("start_at", "status")))
+    old_at, new_at = (F.when(F.col("key") == "start_at", parse_log_timestamp(c)) for c in ("old_value", "new_value"))
+    opened, selected = ((F.col("key") == "status") & (F.col("new_value") == code) for code in ("100", "200"))
+    events = h.select("freight_id", "id", F.col("created_at").alias("moved_at"), old_at.alias("old_start"), new_at.alias("new_start"),
+                      opened.cast("long").alias("opened"), selected.cast("long").alias("selected")).filter(
+        (F.col("new_start") > F.col("old_start")) | (F.col("opened") + F.col("selected") > 0))
+    is_change = F.col("old_start").isNull()
+    placed = events.withColumn("at", F.coalesce("old_start", "moved_at")).withColumn("is_change", is_change)
+    # At the same time the move comes first: only earlier changes count.
+    counted = running_totals(placed, ["freight_id"], ["at", "is_change", "id"], {"applications": "opened", "selections": "selected"})
+    moves = counted.filter(~F.col("is_change"))
+    contracts = freights.select(F.col("id").alias("freight_id"), "type", "driver_id", (F.col("status") == 300).alias("completed"))
+    return moves.join(contracts, "freight_id", "left").select(
+        F.col("id").alias("history_id"), F.col("freight_id").alias("contract_id"), "type", "driver_id", "moved_at", "old_start", "new_start",
+        hours_between("old_start", "new_start").alias("hours"), F.coalesce("completed", F.lit(False)).alias("completed"),
+        "applications", "selections")
+
+
+def postponement_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Every postponement with the hours added and the applications and selections logged before the old start."""
+    t = Tables(spark, base)
+    return conform(build_postponement_facts(t.freight_histories, t.freights),
+                   "history_id bigint, contract_id bigint, type int, driver_id bigint, moved_at timestamp_ntz, "
+                   "old_start timestamp_ntz, new_start timestamp_ntz, hours double, completed boolean, applications bigint, "
+                   "selections bigint")
+
+
+POSTPONEMENT_FACTS_SQL = f"""
+WITH h AS (SELECT DISTINCT * FROM freight_histories),
+m AS (SELECT id, freight_id, created_at, {_ts('old_value')} AS old_start, {_ts('new_value')} AS new_start FROM h WHERE key = 'start_at')
+SELECT m.id AS history_id, m.freight_id AS contract_id, f.type, f.driver_id, m.created_at AS moved_at, old_start, new_start,
+       date_diff('microsecond', old_start, new_start) / 3.6e9 AS hours, coalesce(f.status = 300, false) AS completed,
+       (SELECT count(*) FROM h WHERE h.freight_id = m.freight_id AND key = 'status' AND new_value = '100'
+          AND h.created_at < old_start) AS applications,
+       (SELECT count(*) FROM h WHERE h.freight_id = m.freight_id AND key = 'status' AND new_value = '200'
+          AND h.created_at < old_start) AS selections
+FROM m LEFT JOIN freights f ON f.id = m.freight_id WHERE new_start > old_start
+"""
+
+
 def build_completion_by_segment(post: DataFrame) -> DataFrame:
     """Completion rate of postponed contracts by type, application band and mean-delay band."""
     apps, mean = F.col("applications"), F.col("mean_hours")
