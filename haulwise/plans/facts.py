@@ -235,6 +235,16 @@ def build_enum_labels(freights: DataFrame, type_labels: dict | None = None,
                            label_from(status_labels, "status").alias("status_label"))
 
 
+def register_label_functions(spark: SparkSession, type_labels: dict | None = None, status_labels: dict | None = None) -> None:
+    """Let SQL of this session call ``freights_type(type)`` and ``freights_status(status)`` for a code's label.
+
+    They are SQL functions: Spark puts their text into the plan of each query.
+    """
+    for name, labels in (("freights_type", type_labels or CONTRACT_TYPE_LABELS), ("freights_status", status_labels or CONTRACT_STATUS_LABELS)):
+        cases = " ".join(f"WHEN {int(code)} THEN '{label.replace(chr(39), chr(92) + chr(39))}'" for code, label in labels.items())
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(code INT) RETURNS STRING RETURN CASE code {cases} END")
+
+
 def enum_labels(spark: SparkSession, base: str) -> DataFrame:
     """Contract type and status labels from lookup parameters."""
     return conform(build_enum_labels(Tables(spark, base).freights),

@@ -40,8 +40,8 @@ def _true(c) -> F.Column:
 
 
 def _changed(cur, prev) -> F.Column:
-    """|cur / prev - 1| >= 0.3; false for a null input or a zero divisor."""
-    return _true(F.abs(cur / F.nullif(prev, F.lit(0)) - 1) >= 0.3)
+    """A change by 30 % or more of ``prev``, in whole numbers; false for a null input or a zero ``prev``."""
+    return _true((prev != 0) & (10 * F.abs(cur - prev) >= 3 * F.abs(prev)))
 
 
 def score_claims(claims: DataFrame) -> DataFrame:
@@ -68,16 +68,17 @@ def score_claims(claims: DataFrame) -> DataFrame:
         F.sum("amount").alias("g_sum"),
     )
     order = [F.col("day"), F.col("contract_value").asc_nulls_last(), F.col("contract_days").asc_nulls_last()]
-    q = F.col("g_sum") / F.nullif(F.col("contract_days"), F.lit(0))
-    groups = neighbour_values(groups.withColumn("q", q), PAIR, order, ["g_count", "g_sum", "q"], "previous", "prev_")
-    groups = (groups.withColumnsRenamed({"prev_g_count": "prev_count", "prev_g_sum": "prev_sum"})
-              .select(*DAY_GROUP,
+    groups = groups.withColumn("cents", _cents("g_sum")).withColumn("days", F.nullif(F.col("contract_days"), F.lit(0)))
+    groups = neighbour_values(groups, PAIR, order, ["g_count", "cents", "days"], "previous", "prev_")
+    # Amounts per day are compared without dividing: cents and half days are exact.
+    per_day, prev_per_day = F.col("cents") * F.col("prev_days"), F.col("prev_cents") * F.col("days")
+    groups = (groups.select(*DAY_GROUP,
                       (F.col("g_over_500") >= 3).alias("r3"),
                       (F.col("g_over_1000") >= 2).alias("r4"),
                       _true(10 * _cents("g_sum") > 7 * _cents("contract_value")).alias("r5"),
-                      (_changed(F.col("g_count"), F.col("prev_count"))
-                       & _changed(F.col("g_sum"), F.col("prev_sum"))).alias("r8"),
-                      _changed(F.col("q"), F.col("prev_q")).alias("r9")))
+                      (_changed(F.col("g_count"), F.col("prev_g_count"))
+                       & _changed(F.col("cents"), F.col("prev_cents"))).alias("r8"),
+                      _changed(per_day, prev_per_day).alias("r9")))
     scored = _null_safe_join(c, groups, DAY_GROUP)
     risk = sum(F.col(r).cast("int") for r in RULES) / 9.0
     return scored.withColumn("risk", risk)
@@ -104,10 +105,10 @@ WITH c AS (
 ), g AS (
   SELECT day, company_id, driver_id, contract_value, contract_days, count(*) AS n,
          count(*) FILTER (WHERE amount > 500) AS n500, count(*) FILTER (WHERE amount > 1000) AS n1000,
-         sum(amount) AS s, sum(amount) / nullif(contract_days, 0) AS q
+         sum(amount) AS s, CAST(round(100 * sum(amount)) AS BIGINT) AS q, nullif(contract_days, 0) AS d
   FROM c GROUP BY day, company_id, driver_id, contract_value, contract_days
 ), g2 AS (
-  SELECT *, lag(n) OVER w AS pn, lag(s) OVER w AS ps, lag(q) OVER w AS pq FROM g
+  SELECT *, lag(n) OVER w AS pn, lag(q) OVER w AS pq, lag(d) OVER w AS pd FROM g
   WINDOW w AS (PARTITION BY company_id, driver_id ORDER BY day, contract_value NULLS LAST, contract_days NULLS LAST)
 ), s AS (
   SELECT c.claim_id, c.contract_id, c.company_id, c.driver_id,
@@ -117,9 +118,8 @@ WITH c AS (
     coalesce(10 * CAST(round(100 * g2.s) AS BIGINT) > 7 * CAST(round(100 * c.contract_value) AS BIGINT), false) AS r5,
     date_diff('microsecond', c.created_at, c.decided_at) < 900000000 AS r6,
     coalesce(hour(c.created_at) >= 21 AND c.amount > 300, false) AS r7,
-    coalesce(abs(g2.n / nullif(g2.pn, 0) - 1) >= 0.3, false) AND coalesce(abs(g2.s / nullif(g2.ps, 0) - 1) >= 0.3, false)
-      AS r8,
-    coalesce(abs(g2.q / nullif(g2.pq, 0) - 1) >= 0.3, false) AS r9
+    coalesce(10 * abs(g2.n - g2.pn) >= 3 * g2.pn AND 10 * abs(g2.q - g2.pq) >= 3 * g2.pq AND g2.pq <> 0, false) AS r8,
+    coalesce(10 * abs(g2.q * g2.pd - g2.pq * g2.d) >= 3 * g2.pq * g2.d AND g2.pq <> 0, false) AS r9
   FROM c JOIN g2 ON g2.day = c.day AND g2.company_id IS NOT DISTINCT FROM c.company_id
     AND g2.driver_id IS NOT DISTINCT FROM c.driver_id
     AND g2.contract_value IS NOT DISTINCT FROM c.contract_value

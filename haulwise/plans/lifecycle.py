@@ -71,7 +71,7 @@ def change_log_ingest(spark: SparkSession, base: str, table: str = "freight_chan
 
     Both tables are replaced as a whole, so a rerun gives the same tables.
     """
-    typed = typed_changes(Tables(spark, base).freight_histories)
+    typed = computed_once(typed_changes(Tables(spark, base).freight_histories))
     overwrite_table(typed.filter(~F.col("ok")).select("id", "freight_id", "key", "old_value", "new_value",
                                                       "created_at", "updated_at"), quarantine)
     overwrite_table(conform(typed.filter("ok"), CHANGE_LOG_COLUMNS), table)

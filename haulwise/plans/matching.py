@@ -242,9 +242,14 @@ def kmeans_tiers(spark: SparkSession, base: str) -> DataFrame:
 HOME = 0
 
 
-def build_driver_features(drivers: DataFrame, addresses: DataFrame, freights: DataFrame,
+def named_courses(attributes: DataFrame) -> DataFrame:
+    """``attributes`` that name a course, trimmed and in lower case."""
+    return attributes.withColumn("course", F.lower(F.trim("course"))).filter("course <> ''")
+
+
+def build_driver_features(drivers: DataFrame, addresses: DataFrame, freights: DataFrame, attributes: DataFrame,
                           as_of: dt.date = AS_OF) -> DataFrame:
-    """One row per named driver: demographics, status, home, score, tier, experience and active months.
+    """One row per named driver: demographics, status, home, score, tier, experience, active months and courses.
 
     Home is the driver's type-0 address with the smallest (latitude,
     longitude), nulls last; active months are completed months from the
@@ -259,6 +264,8 @@ def build_driver_features(drivers: DataFrame, addresses: DataFrame, freights: Da
             .groupBy("driver_id").agg(F.min("start_at").alias("f"), F.max("start_at").alias("l"),
                                       F.count(F.lit(1)).alias("completed")))
     exp = build_experience_years(named, as_of)
+    courses = (named_courses(attributes).filter("driver_id is not null").groupBy("driver_id")
+               .agg(F.sort_array(F.collect_set("course")).alias("courses")))
     return (named.select(F.col("id").alias("driver_id"), F.lower(F.trim("gender")).alias("gender"),
                          F.lower(F.trim("marital_status")).alias("marital_status"),
                          F.lower(F.trim("schooling")).alias("schooling"),
@@ -266,24 +273,26 @@ def build_driver_features(drivers: DataFrame, addresses: DataFrame, freights: Da
                          completed_years(F.col("birthday").cast("timestamp_ntz"), _ts(as_of)).alias("age"),
                          "status", "situation_enum", "score", tier_label("tier").alias("tier"))
             .join(home, "driver_id", "left").join(exp, "driver_id", "left").join(work, "driver_id", "left")
+            .join(courses, "driver_id", "left")
             .select("driver_id", "gender", "marital_status", "schooling", "cnh", "age", "status", "situation_enum",
                     F.col("h.city").alias("home_city"), F.col("h.state").alias("home_state"),
                     F.col("h.latitude").alias("home_lat"), F.col("h.longitude").alias("home_lon"),
                     "score", "tier", F.col("months").alias("experience_months"),
                     F.col("years").alias("experience_years"), F.coalesce("completed", F.lit(0)).alias("completed"),
-                    F.coalesce(completed_months("f", "l"), F.lit(0)).alias("active_months")))
+                    F.coalesce(completed_months("f", "l"), F.lit(0)).alias("active_months"),
+                    F.coalesce("courses", F.array().cast("array<string>")).alias("courses")))
 
 
 DRIVER_FEATURES_COLUMNS = ("driver_id bigint, gender string, marital_status string, schooling string, cnh string, "
                            "age int, status int, situation_enum int, home_city string, home_state string, "
                            "home_lat double, home_lon double, score double, tier string, experience_months int, "
-                           "experience_years double, completed bigint, active_months int")
+                           "experience_years double, completed bigint, active_months int, courses array<string>")
 
 
 def driver_features(spark: SparkSession, base: str) -> DataFrame:
     """One feature row per named driver for the matching recommender."""
     t = Tables(spark, base)
-    return conform(build_driver_features(t.drivers, t.driver_addresses, t.freights), DRIVER_FEATURES_COLUMNS)
+    return conform(build_driver_features(t.drivers, t.driver_addresses, t.freights, t.matching_attributes), DRIVER_FEATURES_COLUMNS)
 
 
 def build_carrier_features(companies: DataFrame, freights: DataFrame, since: dt.date = SINCE,
@@ -350,7 +359,7 @@ def matching_features_job(spark: SparkSession, base: str, prefix: str = "matchin
     """
     t = Tables(spark, base)
     tables = {
-        f"{prefix}_drivers": conform(build_driver_features(t.drivers, t.driver_addresses, t.freights),
+        f"{prefix}_drivers": conform(build_driver_features(t.drivers, t.driver_addresses, t.freights, t.matching_attributes),
                                      DRIVER_FEATURES_COLUMNS),
         f"{prefix}_carriers": conform(build_carrier_features(t.companies, t.freights), CARRIER_FEATURES_COLUMNS),
         f"{prefix}_contracts": build_contract_features(t.freights, t.company_addresses),
@@ -374,8 +383,7 @@ def build_course_match(attributes: DataFrame, freights: DataFrame) -> DataFrame:
 
     Courses are compared trimmed and in lower case; repeated ones count once.
     """
-    course = F.lower(F.trim("course"))
-    named = attributes.withColumn("course", course).filter("course <> ''")
+    named = named_courses(attributes)
     demanded = named.filter("freight_id is not null").select(F.col("freight_id").alias("contract_id"), "course").distinct()
     taken = named.filter("driver_id is not null").select("driver_id", "course", F.lit(True).alias("taken")).distinct()
     drivers = freights.filter("driver_id is not null").select(F.col("id").alias("contract_id"), "driver_id")

@@ -20,6 +20,7 @@ from haulwise.operators.polyfit import fit_polynomial, polynomial_value
 from haulwise.operators.reshape import json_fields
 from haulwise.operators.scalars import attach_scalars
 from haulwise.operators.schema import conform
+from haulwise.plans.seasons import build_seasonal_posterior
 from haulwise.sources.sinks import overwrite_table
 from haulwise.sources.tables import Tables
 
@@ -139,32 +140,10 @@ FROM r JOIN f3 USING (state)
 """
 
 
-def seasonal_moments(zs: DataFrame, key: str) -> DataFrame:
-    """Per (key, weekday, month): posterior mean and variance of z.
-
-    The posterior is the product of normal densities fitted to the key's z
-    values overall, on the same weekday, in the same month and on the same
-    weekday and month (subsets of two or more values with positive
-    variance). A product of normal densities is normal with precision equal
-    to the summed precisions, so its moments are exact.
-    """
-    z = zs.select(key, "z", F.dayofweek("date").alias("weekday"), F.month("date").alias("month"))
-    parts = []
-    for cols in ([], ["weekday"], ["month"], ["weekday", "month"]):
-        m = z.groupBy(key, *cols).agg(F.avg("z").alias("mu"), F.var_samp("z").alias("v"), F.count("z").alias("n"))
-        m = m.filter((F.col("n") >= 2) & (F.col("v") > 0))
-        parts.append((cols, m.select(key, *cols, (1 / F.col("v")).alias(f"p{len(parts)}"),
-                                     (F.col("mu") / F.col("v")).alias(f"q{len(parts)}"))))
-    cells = (z.select(key).distinct()
-             .select(key, F.explode(F.sequence(F.lit(1), F.lit(7))).alias("weekday"))
-             .select(key, "weekday", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month")))
-    for i, (cols, m) in enumerate(parts):
-        cells = cells.join(m, [key, *cols], "left")
-    prec = sum(F.coalesce(F.col(f"p{i}"), F.lit(0.0)) for i in range(len(parts)))
-    num = sum(F.coalesce(F.col(f"q{i}"), F.lit(0.0)) for i in range(len(parts)))
-    return cells.select(key, "weekday", "month",
-                        F.when(prec > 0, num / prec).otherwise(0.0).alias("z_mean"),
-                        F.when(prec > 0, 1 / prec).otherwise(1.0).alias("z_var"))
+def seasonal_posterior(spark: SparkSession, base: str) -> DataFrame:
+    """Mean, deviation and mode of the detrended daily volume per state, weekday and month."""
+    t = Tables(spark, base)
+    return build_seasonal_posterior(build_trend_with_spread(t.freights, t.company_addresses))
 
 
 def build_forecast(events: DataFrame, key: str, ts: str, start: dt.date, days: int = HORIZON_DAYS,
@@ -172,9 +151,11 @@ def build_forecast(events: DataFrame, key: str, ts: str, start: dt.date, days: i
     """Daily forecast per key for ``days`` days from ``start``.
 
     Fits the trend and spread on the last observed dates before
-    ``history_end`` (all history when None), turns seasonal z moments into
-    volume: predicted = trend + z_mean * spread, error = spread *
-    sqrt(1 + z_var) (the spread's own noise plus the seasonal uncertainty).
+    ``history_end`` (all history when None). The season of a date, from the
+    multiplied densities of its weekday and month, moves the prediction off the
+    trend: predicted = trend + mean * spread. The error joins the season's
+    deviation and the spread: spread * sqrt(1 + deviation^2). A state with too
+    few days for seasons has the trend and its spread alone.
     """
     hist = events if history_end is None else events.filter(F.col(ts) < F.lit(history_end))
     series = observed_series(hist, key, ts)
@@ -182,18 +163,18 @@ def build_forecast(events: DataFrame, key: str, ts: str, start: dt.date, days: i
     zs = (series.join(fit, key)
           .withColumn("z", (F.col("y") - F.exp(F.col("a") + F.col("b") * F.col("t")))
                       / F.exp(F.col("c") + F.col("d") * F.col("t"))))
-    moments = seasonal_moments(zs, key)
+    seasons = build_seasonal_posterior(zs.withColumnRenamed(key, "state")).withColumnRenamed("state", key)
     dates = fit.select(key, "a", "b", "c", "d", "first",
                        F.explode(F.sequence(F.lit(start), F.date_add(F.lit(start), days - 1))).alias("date"))
     t = F.datediff("date", "first")
     trend = F.exp(F.col("a") + F.col("b") * t)
     spread = F.exp(F.col("c") + F.col("d") * t)
-    out = (dates.withColumn("weekday", F.dayofweek("date")).withColumn("month", F.month("date"))
-           .join(moments, [key, "weekday", "month"], "left")
+    predicted = F.col("trend") + F.coalesce("mean", F.lit(0.0)) * F.col("spread")
+    out = (dates.withColumn("weekday", iso_weekday("date")).withColumn("month", F.month("date"))
+           .join(seasons, [key, "weekday", "month"], "left")
            .withColumn("trend", trend).withColumn("spread", spread)
-           .withColumn("predicted", F.greatest(F.col("trend") + F.coalesce("z_mean", F.lit(0.0)) * F.col("spread"),
-                                               F.lit(0.0)))
-           .withColumn("error", F.col("spread") * F.sqrt(1 + F.coalesce("z_var", F.lit(1.0)))))
+           .withColumn("predicted", F.greatest(predicted, F.lit(0.0)))
+           .withColumn("error", F.col("spread") * F.sqrt(1 + F.pow(F.coalesce("deviation", F.lit(0.0)), 2))))
     return out.select(key, "date", "trend", "spread", "predicted", "error")
 
 
@@ -318,6 +299,25 @@ def analog_projection(spark: SparkSession, base: str) -> DataFrame:
                    "weight double, expected double")
 
 
+def sampled_analogs(projection: DataFrame, per_date: int) -> DataFrame:
+    """``per_date`` past contracts for each target date, whose weights still add up to its expected volume.
+
+    The contracts with the least hash of date and id are taken, so every run takes
+    the same ones, and each task passes on no more than ``per_date`` of a date. A
+    date with fewer contracts keeps them all.
+    """
+    chosen = Window.partitionBy("target_date").orderBy(F.xxhash64("target_date", "contract_id"), "contract_id")
+    kept = projection.withColumn("place", F.row_number().over(chosen)).filter(F.col("place") <= per_date).drop("place")
+    return kept.withColumn("weight", F.col("expected") / F.count("*").over(Window.partitionBy("target_date")))
+
+
+def analog_sample(spark: SparkSession, base: str, per_date: int = 100) -> DataFrame:
+    """A hundred weighted past contracts for each future date, a light stand-in for all of its analogs."""
+    t = Tables(spark, base)
+    return conform(sampled_analogs(build_analog_projection(t.freights, t.company_addresses), per_date),
+                   "target_date date, contract_id bigint, state string, type int, contract_days double, weight double, expected double")
+
+
 # Brazil's federative units grouped into the five official macro-regions.
 MACRO_REGIONS = {
     "Norte": ["AC", "AM", "AP", "PA", "RO", "RR", "TO"],

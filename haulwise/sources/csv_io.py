@@ -18,12 +18,15 @@ def to_latin1_text(c) -> F.Column:
     return F.regexp_replace(c, "[^\\x{00}-\\x{FF}]", "?")
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ";", encoding: str = LATIN1) -> None:
-    """Write ``df`` as CSV with a header, keeping surrounding spaces of texts."""
+def write_csv(df: DataFrame, path: str, sep: str = ";", encoding: str = LATIN1, rows_per_file: int = 500_000) -> None:
+    """Write ``df`` as CSV with a header, keeping surrounding spaces of texts.
+
+    No file has more than ``rows_per_file`` rows, since each is read again by one task.
+    """
     out = df.select(*[to_latin1_text(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType)
                       else F.col(f.name) for f in df.schema.fields])
     (out.write.mode("overwrite").option("header", True).option("sep", sep).option("encoding", encoding)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("maxRecordsPerFile", rows_per_file).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", TS_WRITE_FORMAT).csv(path))
 
 
@@ -40,8 +43,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";
              timestamp_columns: tuple[str, ...] = ()) -> DataFrame:
     """Read CSV with a header against a declared schema; empty text is null.
 
-    Quoted texts may hold line breaks, so a file is read by one task: write many
-    files rather than large ones. Timestamp columns are read as text and parsed day-first or ISO, since
+    Quoted texts may hold line breaks, so a file is read by one task; ``write_csv``
+    bounds the files for that. Timestamp columns are read as text and parsed day-first or ISO, since
     both spellings occur in exported sheets.
     """
     raw_schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in timestamp_columns else f.dataType,
