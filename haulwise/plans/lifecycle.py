@@ -640,3 +640,47 @@ SELECT id, company_id, driver_id, status, start_at, end_at FROM freights
 WHERE year(created_at) BETWEEN 1677 AND 2262 AND year(start_at) BETWEEN 1677 AND 2262
   AND (end_at IS NULL OR year(end_at) BETWEEN 1677 AND 2262)
 """
+
+
+#: Fields of a contract whose past states are kept, with the typed value of a change and the contract's own column type.
+VERSIONED = {"status": ("int", "bigint"), "driver_id": ("int", "bigint"), "price": ("int", "bigint"),
+             "start_at": ("at", "timestamp_ntz"), "end_at": ("at", "timestamp_ntz")}
+
+
+def build_contract_versions(freights: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every past state of each contract with its period of validity, from typed ``changes``.
+
+    A field has the new value of its latest change so far; before its first change,
+    that change's old value; without any change, the contract's own value. States
+    that follow each other and agree in all fields are one version. Values travel in
+    structs, so that a change to null is told from no change.
+    """
+    own = freights.select(F.col("id").alias("freight_id"), F.col("created_at").alias("since"),
+                          *[F.struct(F.col(f).cast(t).alias("v")).alias(f"own_{f}") for f, (_, t) in VERSIONED.items()])
+    order = F.struct("created_at", "id")
+    logged = changes.filter(F.col("key").isin(*VERSIONED)).join(own.select("freight_id", "since"), "freight_id")
+    moments = logged.groupBy("freight_id", F.greatest("created_at", "since").alias("at")).agg(*[
+        a for f, (kind, _) in VERSIONED.items() for a in (
+            F.max_by(F.struct(F.col(f"new_{kind}").alias("v")), F.when(F.col("key") == f, order)).alias(f"new_{f}"),
+            F.min_by(F.struct(F.col(f"old_{kind}").alias("v")), F.when(F.col("key") == f, order)).alias(f"old_{f}"))])
+    begun = own.select("freight_id", F.col("since").alias("at")).join(moments, ["freight_id", "at"], "left")
+    later = moments.join(own.select("freight_id", F.col("since").alias("at")), ["freight_id", "at"], "left_anti")
+    # A contract's few changes are sorted in one task; contracts are spread over all.
+    history = Window.partitionBy("freight_id").orderBy("at")
+    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    states = begun.unionByName(later).join(own.drop("since"), "freight_id").select("freight_id", "at", *[
+        F.coalesce(F.last(f"new_{f}", ignorenulls=True).over(history), F.first(f"old_{f}", ignorenulls=True).over(whole), f"own_{f}")["v"].alias(f)
+        for f in VERSIONED])
+    state = F.struct(*VERSIONED)
+    versions = states.withColumn("same", F.lag(state).over(history).eqNullSafe(state)).filter("not same")
+    return versions.select(F.col("freight_id").alias("contract_id"), F.row_number().over(history).alias("version"), F.col("at").alias("valid_from"),
+                           F.lead("at").over(history).alias("valid_to"), *VERSIONED)
+
+
+def contract_versions_job(spark: SparkSession, base: str, table: str = "contract_versions") -> DataFrame:
+    """Publish every past state of each contract with its period of validity."""
+    t = Tables(spark, base)
+    versions = build_contract_versions(t.freights, typed_changes(t.freight_histories).filter("ok"))
+    overwrite_table(conform(versions, "contract_id bigint, version int, valid_from timestamp_ntz, valid_to timestamp_ntz, "
+                                      + ", ".join(f"{f} {t}" for f, (_, t) in VERSIONED.items())), table)
+    return spark.table(table)

@@ -12,7 +12,9 @@ from haulwise.functions.text import blank_to_null, tier_label, trim_upper
 from haulwise.functions.time import completed_months, completed_years
 from haulwise.operators.ml import kmeans_named_tiers
 from haulwise.operators.quantiles import dense_rank_desc
+from haulwise.operators.scalars import attach_scalars
 from haulwise.operators.schema import conform
+from haulwise.session import computed_once
 from haulwise.sources.sinks import overwrite_table
 from haulwise.sources.tables import Tables
 
@@ -225,6 +227,35 @@ def recommend(spark: SparkSession, base: str) -> DataFrame:
     return conform(build_recommendations(fb), "driver_id bigint, rank int, company_id bigint, score double")
 
 
+BACKTEST_CUTOFF = dt.date(2025, 7, 1)
+
+
+def build_recommender_backtest(ratings: DataFrame, cutoff: dt.date = BACKTEST_CUTOFF, k: int = 10) -> DataFrame:
+    """How many later likes the learned recommendations foresee, against recommending the most liked carriers.
+
+    Both models see only ratings before ``cutoff``. They are tested on the pairs of
+    a driver and a carrier, each known by then, that have a positive score in the
+    ratings since.
+    """
+    past = computed_once(build_signed_feedback(ratings.filter(F.col("created_at") < _ts(cutoff))).select("driver_id", "company_id", "score"))
+    future = build_signed_feedback(ratings.filter(F.col("created_at") >= _ts(cutoff)))
+    pairs = computed_once(future.filter("score > 0").select("driver_id", "company_id")
+                          .join(past.select("driver_id").distinct(), "driver_id", "left_semi")
+                          .join(past.select("company_id").distinct(), "company_id", "left_semi"))
+    liked = past.groupBy("company_id").agg(F.sum("score").alias("likes")).orderBy(F.desc("likes"), "company_id").limit(k)
+    popular = pairs.join(F.broadcast(liked), "company_id", "left_semi")
+    learned = pairs.limit(0) if past.isEmpty() else pairs.join(build_recommendations(past, k), ["driver_id", "company_id"], "left_semi")
+    hits = [df.agg(F.count("*").alias("hits")).select(F.lit(name).alias("model"), "hits") for name, df in (("popular", popular), ("learned", learned))]
+    tested = pairs.agg(F.count_distinct("driver_id").alias("drivers"), F.count("*").alias("pairs"))
+    return attach_scalars(hits[0].union(hits[1]), tested).withColumn("hit_rate", F.try_divide("hits", "pairs"))
+
+
+def recommender_backtest_job(spark: SparkSession, base: str) -> DataFrame:
+    """Share of later likes among the ten carriers recommended before, learned and by popularity."""
+    return conform(build_recommender_backtest(Tables(spark, base).ratings),
+                   "model string, drivers bigint, pairs bigint, hits bigint, hit_rate double")
+
+
 def build_kmeans_tiers(freights: DataFrame, seed: int = 7) -> DataFrame:
     """Three driver tiers from completed-contract count and mean price, named low, mid and high."""
     per = (freights.filter((F.col("status") == 300) & F.col("price").isNotNull() & F.col("driver_id").isNotNull())
