@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwise.llm.slices import running_sums
+from haulwise.operators.windows import running_totals
 from haulwise.session import computed_once
 
 #: Conversations whose ids agree without their last bits are listed together, at most 256.
@@ -37,7 +37,7 @@ def numbered_turns(conversations: DataFrame) -> DataFrame:
     filled = conversations.filter("conv_id is not null").select(
         F.col("conv_id").cast("long").alias("conv_id"), "turn", F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"), F.lit(1).alias("one"))
-    placed = running_sums(filled, "conv_id", ["turn", "role", "text"], {"place": "one"})
+    placed = running_totals(filled, ["conv_id"], ["turn", "role", "text"], {"place": "one"})
     return placed.select("conv_id", "place", F.xxhash64("role", "text").alias("a"), F.xxhash64(F.lit(1), "text", "role").alias("b"),
                          F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("words"))
 
@@ -74,7 +74,7 @@ def prefix_tree(turns: DataFrame, ids: DataFrame) -> DataFrame:
     term = [F.xxhash64("place", "a", "b"), F.xxhash64("b", "place", "a")]
     parts = [F.shiftrightunsigned(t, 32) if high else t.bitwiseAND(F.lit(0xFFFFFFFF)) for t in term for high in (0, 1)]
     hashed = turns.select("conv_id", "place", "words", *[p.alias(f"t{k}") for k, p in enumerate(parts, 1)])
-    summed = running_sums(hashed, "conv_id", ["place"], dict(zip(SUMS, ["t1", "t2", "t3", "t4"])))
+    summed = running_totals(hashed, ["conv_id"], ["place"], dict(zip(SUMS, ["t1", "t2", "t3", "t4"])))
     paths = summed.select("conv_id", F.col("place").alias("depth"), "words", F.concat_ws(" ", "place", *SUMS).alias("node"),
                           F.concat_ws(" ", F.col("place") - 1, *[F.col(s) - F.col(f"t{k}") for k, s in enumerate(SUMS, 1)]).alias("parent"))
     zero = F.lit(0).cast("long")
@@ -108,7 +108,7 @@ def _subtree_sums(nodes: DataFrame, prefixes: DataFrame) -> DataFrame:
     node's subtree is the rest of that path, and the whole such path of every
     other sequence that passes through the node.
     """
-    upwards = running_sums(nodes.select("conv_id", "depth", (-F.col("depth")).alias("up"), "saved"), "conv_id", ["up"], {"below": "saved"})
+    upwards = running_totals(nodes.select("conv_id", "depth", (-F.col("depth")).alias("up"), "saved"), ["conv_id"], ["up"], {"below": "saved"})
     owned = upwards.groupBy("conv_id").agg(F.min("depth").alias("top"), F.max_by("below", "up").alias("total"))
     passing = prefixes.select("conv_id", "depth", "node").join(owned, "conv_id").filter("depth < top").groupBy("node").agg(F.sum("total").alias("passing"))
     named = nodes.select("node", "conv_id", "depth").join(passing, "node", "left").drop("node")

@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,10 +164,20 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[object, str]]]:
         yield block
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without those that hold an item of ``benchmark``; rows with a null id stay."""
-    held = benchmark_overlaps(docs, benchmark, id_column=id_column, **options).select(id_column).distinct()
-    return docs.join(held, id_column, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, shortest: int = SHORTEST,
+                      passage: int = PASSAGE, text: str = "text", item_text: str = "text") -> DataFrame:
+    """``docs`` without the rows that hold an item of ``benchmark``; each row is judged by its own text."""
+    def clean(shared: Broadcast) -> Callable[[Iterator[pd.Series]], Iterator[pd.Series]]:
+        def judge(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            items = ItemBlock(shared.value, shortest)
+            for texts in batches:
+                yield pd.Series([not any(share >= coverage or covered >= passage for _, covered, share in items.compare(t)) for t in texts], dtype=bool)
+        return judge
+
+    for block in _blocks(benchmark.select(F.lit(0), item_text)):
+        shared = docs.sparkSession.sparkContext.broadcast(block)
+        docs = docs.filter(F.pandas_udf(clean(shared), "boolean")(text))
+    return docs
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,32 +25,40 @@ from haulwise.llm.linear import SparseRows, fit_logistic, sigmoid
 #: Documents to train the scorer on, at most (in expectation: they are drawn one by one).
 TRAINING_ROWS = 20_000
 BUCKETS = 4096
-FALSE_ALARMS = 0.001
-AGAIN = "again"
+AGAIN, STILL = "again", "still"
 SMALL, CAPITAL, DIGITS = regex.compile(r"[\p{L}\p{M}--\p{Lu}]+", regex.V1), regex.compile(r"\p{Lu}+"), regex.compile(r"\p{N}+")
-#: Without + = @ _, which stand in numbers, settings and addresses.
-SYMBOLS = frozenset("#$%&*<>\\^`{|}~")
+#: Without those that numbers, settings, addresses and program code are full of.
+SYMBOLS = frozenset("#$%\\^`|~")
+#: A mark repeated at the end of a word.
+TRAILING = regex.compile(r"[aA0]([#$%&*^~|])\1")
 
 
 def shapes(text: str | None) -> Counter:
-    """How often each word shape occurs: ``Word's`` is ``Aa'a``; a word like the one before it is ``again``."""
+    """How often each word shape occurs: ``Word's`` is ``Aa'a``.
+
+    A word like the one before it is ``again``, and from the third one on ``still``.
+    """
     text = text or ""
     shaped = DIGITS.sub("0", CAPITAL.sub("A", SMALL.sub("a", text))).split()
     words = text.split()
-    return Counter(AGAIN if word == before else shape for shape, word, before in zip(shaped, words, [None, *words]))
+    return Counter(shape if word != before else AGAIN if word != earlier else STILL
+                   for shape, word, before, earlier in zip(shaped, words, [None, *words], [None, None, *words]))
 
 
 def _share(condition: Callable[[str], bool]) -> Callable[[Counter], float]:
     return lambda found: sum(n for shape, n in found.items() if condition(shape)) / found.total()
 
 
-#: (share of the words, good up to, bad from). Rules overlap on purpose; between the bounds they have no opinion.
+#: (share of the words, good up to, bad from); between the bounds a rule has no opinion. Rules overlap on purpose:
+#: bad texts of every kind meet two of them, so a rule that often objects alone is found unreliable.
 RULES = [
     (_share(lambda s: not SYMBOLS.isdisjoint(s)), 0.05, 0.15),
     (_share(lambda s: "A" in s and "a" not in s), 0.2, 0.5),
-    (_share(lambda s: s == AGAIN), 0.05, 0.3),
+    (_share(lambda s: s in (AGAIN, STILL)), 0.05, 0.3),
+    (_share(lambda s: s == STILL), 0.02, 0.2),
+    (_share(lambda s: TRAILING.search(s) is not None), 0.02, 0.1),
     (_share(lambda s: "!" in s), 0.1, 0.3),
-    (_share(lambda s: not any(c in s for c in "aA0")), 0.05, 0.2),
+    (_share(lambda s: not any(c in s for c in "aA0")), 0.3, 0.4),
     (_share(lambda s: "a" not in s and "0" not in s), 0.2, 0.5),
 ]
 
@@ -66,22 +74,21 @@ def votes(found: Counter) -> str:
 def posterior_good(counts: dict[str, int], steps: int = 50) -> dict[str, float]:
     """The probability of being good for each combination of votes, given how often each occurs.
 
-    Alternates between the rules' accuracies and the documents' probabilities. The
-    bounds are set wide, so a rule's share of bad votes on good documents is held at
-    ``FALSE_ALARMS`` or less: each rule knows one kind of bad text, and without this the
-    rarer kinds would pass for good ones.
+    Alternates between the rules' accuracies and the documents' probabilities. At
+    first, a document is as doubtful as the number of rules that object to it. A rule
+    without an opinion says nothing about a document.
     """
     if not counts:
         return {}
     patterns, n = list(counts), np.array(list(counts.values()), float)
-    cast = np.array([[[vote == kind for kind in "gb-"] for vote in pattern] for pattern in patterns], float)
-    good = np.array([0.1 if "b" in pattern else 0.9 for pattern in patterns])
+    cast = np.array([[[vote == kind for kind in "gb"] for vote in pattern] for pattern in patterns], float)
+    good = np.array([0.9 ** (1 + 9 * pattern.count("b")) for pattern in patterns])
     for _ in range(steps):
         logs = []
-        for belief, most in ((good, FALSE_ALARMS), (1 - good, 1.0)):
+        for belief in (good, 1 - good):
             weight = n * belief
-            rates = (np.einsum("p,prk->rk", weight, cast) + 0.1) / (weight.sum() + 0.3)
-            rates[:, 1] = np.minimum(rates[:, 1], most)
+            rates = np.einsum("p,prk->rk", weight, cast) + 0.1
+            rates /= rates.sum(axis=1, keepdims=True)
             logs.append(np.einsum("prk,rk->p", cast, np.log(rates)) + np.log((weight.sum() + 1) / (n.sum() + 2)))
         good = sigmoid(logs[0] - logs[1])
     return dict(zip(patterns, good.tolist()))

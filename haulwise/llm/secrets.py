@@ -31,13 +31,20 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 #: Characters between a word that announces secrets and a string, or between two such strings, at most.
 REACH = 24
-WORDS = "auth|bearer|credential|key|login|pass|private|pwd|secret|session|signature|token"
+WORDS = ("auth authorization bearer credential credentials key keys login pass passwd password private pwd secret secrets "
+         "session signature token tokens").split()
+#: Whole parts of names only: ``apiKey``, ``API_KEY`` and ``key``, but not ``monkey``.
+PART = rf"(?:(?<![A-Za-z])(?i:{'|'.join(WORDS)})|(?<=[a-z])(?:{'|'.join(w.capitalize() for w in WORDS)}))(?![a-z])"
 #: The head of a key block, or a word that announces secrets and the bracket that it opens, if any.
-SENSITIVE = re.compile(rf"(-----)BEGIN [A-Z0-9 ]{{0,40}}KEY[A-Z ]{{0,10}}-----|(?:{WORDS})(?=(?:[^\[({{]{{0,{REACH}}}([\[({{]))?)", re.I | re.A)
+SENSITIVE = re.compile(rf"(-----)BEGIN [A-Z0-9 ]{{0,40}}KEY[A-Z ]{{0,10}}-----|{PART}(?=(?:[^\[({{]{{0,{REACH}}}([\[({{]))?)", re.A)
 CLOSING = {"-----": "-----END", "[": "]", "(": ")", "{": "}"}
 STRING = re.compile(r"[A-Za-z0-9+/_=.-]{16,}")
 #: A sensitive name that is set without a space, as in ``AUTH_KEY=...``.
-NAMED = re.compile(rf"[\w.-]{{0,40}}?(?:{WORDS})[\w.-]{{0,{REACH}}}=(?=.{{16}})", re.I | re.A)
+NAMED = re.compile(rf"[\w.-]{{0,40}}?{PART}[\w.-]{{0,{REACH}}}=(?=.{{16}})", re.A)
+#: The parts of a name: words in one case, capitals, numbers.
+NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
+#: Five consonants in a row are rare in words, and usual in random letters.
+CONSONANTS = re.compile(r"[^aeiouy]{5}")
 
 #: Names and words that code and settings are full of.
 IDENTIFIERS = """
@@ -76,6 +83,21 @@ def random_bytes(alphabet: str, length: int) -> int:
     return min(marginal_bytes("".join(random.choices(alphabet, k=length)), "") for _ in range(3))
 
 
+def is_name(candidate: str) -> bool:
+    """Whether a string is put together from words, as names of functions, files and hosts are.
+
+    Three quarters of it must be words that can be spoken, of 3 to 20 letters, and the marks between them.
+    """
+    parts = NAME_PARTS.findall(candidate)
+    spoken = sum(len(p) for p in parts if 3 <= len(p) <= 20 and re.search("[aeiouy]", p, re.I) and not CONSONANTS.search(p.lower()))
+    return spoken + len(candidate) - sum(map(len, parts)) >= 0.75 * len(candidate)
+
+
+def is_address(text: str, start: int) -> bool:
+    """Whether the string at ``start`` belongs to a web or mail address."""
+    return text.startswith(("//", "www."), start) or text.endswith(("@", "://"), 0, start)
+
+
 def announced_strings(text: str) -> Iterator[tuple[int, int]]:
     """(start, end) of all long strings in a sensitive context, across line breaks.
 
@@ -106,8 +128,9 @@ def find_secrets(text: str, novel_share: float = NOVEL_SHARE) -> list[tuple[int,
 
     Positions count code points; ends are exclusive. Matches of one kind do not
     overlap, those of different kinds may. A string is ``novel`` if nothing else
-    covers part of it, its context is sensitive, it mixes digits and letters, and it
-    adds at least ``novel_share`` of what a random string would to the text around.
+    covers part of it, its context is sensitive, it is neither an address nor a name
+    made of words, and it adds at least ``novel_share`` of what a random string would to
+    the text around.
     """
     found = [(m.start(), "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), "access", m.end()) for m in ACCESS.finditer(text)]
@@ -118,7 +141,7 @@ def find_secrets(text: str, novel_share: float = NOVEL_SHARE) -> list[tuple[int,
             covered = max(covered, known[next_known][1])
             next_known += 1
         candidate = text[start:end]
-        if covered > start or not (re.search("[0-9]", candidate) and re.search("[A-Za-z]", candidate)):
+        if covered > start or not re.search("[A-Za-z]", candidate) or is_address(text, start) or is_name(candidate):
             continue
         # Copies of the string do not explain it; the wider cut keeps parts of copies out.
         size = end - start

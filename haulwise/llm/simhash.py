@@ -72,6 +72,22 @@ def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     return links.filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
 
 
+def fingerprint_groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, least, component_id) for all distinct fingerprints of ``prints`` (id, fingerprint).
+
+    ``least`` is the smallest id with the fingerprint, ``component_id`` the smallest in
+    its group. A null id names neither unless there is no other.
+    """
+    groups = connected_components(near_fingerprints(prints, max_bits))
+    least = prints.groupBy("fingerprint").agg(F.min("id").alias("least"))
+    rooted = least.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("root"))
+    # Of the fingerprints that share the smallest id, one is first.
+    order = F.struct(F.col("least").isNull(), "least", "fingerprint")
+    named = rooted.groupBy("root").agg(F.min("least").alias("component_id"), F.min_by("fingerprint", order).alias("first"))
+    return rooted.join(named, "root").select("fingerprint", "least", "component_id", (F.col("fingerprint") == F.col("first")).alias("is_first"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_column: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """(id, fingerprint, component_id) of every row of ``docs``.
@@ -83,24 +99,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col
     unless all ids of the group are null. An empty table gives no rows.
     """
     prints = computed_once(fingerprints(docs, shingle, id_column, text))
-    groups = connected_components(near_fingerprints(prints, max_bits))
-    least = prints.groupBy("fingerprint").agg(F.min("id").alias("least"))
-    rooted = least.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("root"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root")
+    named = fingerprint_groups(prints, max_bits)
     return prints.join(named.select("fingerprint", "component_id"), "fingerprint").select(
         F.col("id").alias(id_column), "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_column: str = "doc_id",
                             text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id names its group of near-duplicates; rows that repeat such an id all stay.
+    """One row of ``docs`` for each group of near-duplicates: the one with the smallest id, null last.
 
-    A document with a null id stays if its whole group has no id.
+    Of rows that share this id, the one with the first text in sort order stays, and of
+    equal rows one.
     """
-    groups = near_duplicates(docs, shingle, max_bits, id_column, text)
-    kept = groups.filter(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("key")).distinct()
-    return docs.join(kept, docs[id_column].eqNullSafe(kept["key"]), "left_semi")
+    first = fingerprint_groups(computed_once(fingerprints(docs, shingle, id_column, text)), max_bits).filter("is_first")
+    printed = F.pandas_udf(lambda texts: pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64)), "long")
+    rows = docs.select(printed(text).alias("fingerprint"), F.struct("*").alias("row"))
+    order = F.struct(F.col("row")[id_column].isNull(), F.col("row")[id_column], F.col("row")[text])
+    # Copies go before the shuffle, so a text that a third of all rows have takes no more room than others.
+    distinct = rows.groupBy("fingerprint").agg(F.min_by("row", order).alias("row"))
+    return distinct.join(first.select("fingerprint"), "fingerprint", "left_semi").select("row.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,6 @@ import numpy as np
 import pytest
 
 from haulwise.llm import conversations, repeats, spelling
-from haulwise.llm.slices import running_sums
 
 DOCS = "doc_id long, text string, batch int, part string, word string, n int, kept string"
 
@@ -153,13 +152,3 @@ def test_conversation_tree_matches_brute_force(spark):
     assert {(r.conv_id, r.depth): tuple(r)[2:] for r in found} == tree(rows) and len(found) == len(tree(rows))
     nothing = conversations.numbered_turns(spark.createDataFrame([], schema))
     assert conversations.prefix_tree(*conversations.with_shared_openings(nothing)).count() == 0
-
-
-def test_running_sums_of_a_key_in_many_slices(spark):
-    rows = [(k % 3 * (k % 2), k, k % 11) for k in range(5000)]
-    found = running_sums(spark.createDataFrame(rows, "k long, o long, v long").repartition(5), "k", ["o"], {"sum": "v", "twice": "v"}).collect()
-    totals, expected = Counter(), {}
-    for key, order, value in rows:
-        totals[key] += value
-        expected[order] = totals[key]
-    assert len(found) == 5000 and all(r["sum"] == r.twice == expected[r.o] for r in found)
