@@ -1,11 +1,12 @@
 """Licence notices in texts, also where they are wrapped over several lines.
 
 A passage is the fewest neighbouring lines, without a blank one between them, that
-largely hold a notice. Numbers do not count, so a notice stands for all versions of its
-licence. A logistic regression on words and pairs of words tells the families of
-licences from each other and from any other text. It learns from the notices below, cut
-and padded with words of the corpus, and from lines of the corpus as the unknown class.
-Scores are calibrated on lines that the regression has not seen.
+hold most words of a notice. Numbers do not count, so a notice stands for all versions
+of its licence. A logistic regression on words and pairs of words judges every passage:
+it names the family of licences, or none. It learns from the notices below, cut and
+padded with words of the corpus, and from lines of the corpus as the unknown class.
+Scores are calibrated on lines that the regression has not seen. A prediction counts if
+a notice of the predicted family confirms it.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ from haulwise.llm.linear import SparseRows, fit_logistic, sigmoid
 
 #: Customary notices by licence family.
 NOTICES = {
+    "AGPL": [
+        "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "Licensed under the GNU Affero General Public License, version 3",
+        "SPDX-License-Identifier: AGPL-3.0",
+    ],
     "Apache": [
         "Licensed under the Apache License, Version 2.0",
         "you may not use this file except in compliance with the License",
@@ -31,6 +37,7 @@ NOTICES = {
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
         "Released under the BSD License",
+        "Use of this source code is governed by a BSD-style license",
         "SPDX-License-Identifier: BSD-3-Clause",
     ],
     "CC": [
@@ -45,7 +52,18 @@ NOTICES = {
         "SPDX-License-Identifier: GPL-3.0-or-later",
         "SPDX-License-Identifier: GPL-2.0",
     ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Released under the ISC License",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "LGPL": [
+        "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "Licensed under the GNU Lesser General Public License, version 3",
+        "SPDX-License-Identifier: LGPL-2.1",
+    ],
     "MIT": [
+        "MIT License",
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
         "SPDX-License-Identifier: MIT",
@@ -54,7 +72,15 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
         "SPDX-License-Identifier: MPL-2.0",
     ],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain",
+        "SPDX-License-Identifier: Unlicense",
+    ],
 }
+#: A passage with one of these denies its licence.
+DENIALS = {f"not {word}" for word in ("available", "covered", "distributed", "governed", "licensed", "released", "subject", "under")}
+#: Notices of up to so many words are headings, which have their line to themselves.
+HEADING = 3
 
 #: Documents whose lines stand for the unknown class, at most (in expectation), and lines of each.
 TRAINING_ROWS, TRAINING_LINES = 2000, 5
@@ -102,7 +128,8 @@ def _passages_of(notice: set[str], single: set[str], lines: Sequence[Sequence[st
             first -= 1
             words = [*lines[first], *words]
         if not short:
-            yield first, last
+            if len(single) > HEADING or len(words) <= HEADING:
+                yield first, last
             start = last + 1
 
 
@@ -162,14 +189,15 @@ def train_families(unknown: Sequence[Sequence[str]], notices: dict[str, list[str
 def find_notices(text: str | None, families: Sequence[Family]) -> Iterator[tuple[int, str, float, float]]:
     """(line, family, probability, similarity) of each passage with a confirmed notice, by its first line."""
     lines = [words_of(line) for line in (text or "").split("\n")]
-    seen = set()
+    reported = {}  # the last line of each family's latest notice
     for first, last in sorted(find_passages(lines, [notice for f in families for notice in f.notices])):
         found = grams([w for line in lines[first:last + 1] for w in line])
-        held = [(f.probability(found), f.similarity(found), f.name) for f in families]
-        probability, similarity, name = max(h for h in held if h[1] >= SIMILARITY)
-        if probability >= PROBABILITY and (first, name) not in seen:
-            seen.add((first, name))
-            yield first, name, probability, similarity
+        probability, family = max(((f.probability(found), f) for f in families), key=lambda p: p[0])
+        if probability < PROBABILITY or found & DENIALS or first <= reported.get(family.name, -1):
+            continue
+        if (similarity := family.similarity(found)) >= SIMILARITY:
+            reported[family.name] = last
+            yield first, family.name, probability, similarity
 
 
 def unknown_lines(text: str | None, notices: Sequence[set[str]]) -> list[list[str]]:
