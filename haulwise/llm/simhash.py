@@ -108,16 +108,17 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2
                             text: str = "text") -> DataFrame:
     """One row of ``docs`` for each group of near-duplicates: the one with the smallest id, null last.
 
-    Of rows that share this id, the one with the first text in sort order stays, and of
-    equal rows one.
+    Of rows that share this id, the one with the least hash stays, and of equal rows one.
     """
-    first = fingerprint_groups(computed_once(fingerprints(docs, shingle, id_column, text)), max_bits).filter("is_first")
     printed = F.pandas_udf(lambda texts: pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64)), "long")
-    rows = docs.select(printed(text).alias("fingerprint"), F.struct("*").alias("row"))
-    order = F.struct(F.col("row")[id_column].isNull(), F.col("row")[id_column], F.col("row")[text])
-    # Copies go before the shuffle, so a text that a third of all rows have takes no more room than others.
-    distinct = rows.groupBy("fingerprint").agg(F.min_by("row", order).alias("row"))
-    return distinct.join(first.select("fingerprint"), "fingerprint", "left_semi").select("row.*")
+    # Two hashes stand for a row, so that only these and not the texts are grouped.
+    names = {"_row1": F.xxhash64(id_column, text), "_row2": F.xxhash64(text, id_column)}
+    prints = computed_once(docs.select(F.col(id_column).cast("long").alias("id"), printed(text).alias("fingerprint"),
+                                       *[column.alias(name) for name, column in names.items()]))
+    first = fingerprint_groups(prints, max_bits).filter("is_first").select("fingerprint")
+    order = F.struct(F.col("id").isNull(), "id", *names)
+    kept = prints.join(first, "fingerprint", "left_semi").groupBy("fingerprint").agg(F.min_by(F.struct(*names), order).alias("row")).select("row.*")
+    return docs.withColumns(names).join(kept, list(names), "left_semi").dropDuplicates(list(names)).drop(*names)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
