@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from haulwise.operators.quantiles import cumulative_counts
 from haulwise.operators.scalars import attach_scalars
 from haulwise.operators.schema import conform
+from haulwise.session import computed_once
 from haulwise.sources.sinks import overwrite_table
 from haulwise.sources.tables import Tables
 
@@ -36,38 +37,40 @@ def _canonical(codes: DataFrame, kind: str, code: str) -> DataFrame:
     return refers.join(names, "reference").select(code, kind)
 
 
+def build_categories(freights: DataFrame, attributes: DataFrame, codes: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Completed contracts since 2024 that ended before ``as_of``, with demanded courses and names in place of codes."""
+    done = freights.filter((F.col("status") == 300) & (F.col("created_at") >= _at(SINCE)) & (F.col("end_at") < _at(as_of))
+                           & (F.col("contract_days") > 0))
+    return (done.withColumn("contract_id", F.col("id"))
+            .join(_names_by_owner(attributes, "freight_id", "course").withColumnRenamed("freight_id", "contract_id"),
+                  "contract_id", "left")
+            .join(_canonical(codes, "vehicle", "vehicle_id"), "vehicle_id", "left")
+            .join(_canonical(codes, "trailer", "supply_id"), "supply_id", "left")
+            .join(codes.select(F.col("id").alias("load_id"), "load"), "load_id", "left"))
+
+
 def build_named_contracts(freights: DataFrame, addresses: DataFrame, attributes: DataFrame, codes: DataFrame,
                           as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Completed contracts since 2024 that ended before ``as_of``, with names in place of codes.
+    """The contracts of ``build_categories`` with the carrier's truck models, the price per day and the place.
 
     ``contract_days`` counts half days, so the price per day is rounded in whole
     numbers: a double would put some exact halves on the wrong side.
     """
-    done = freights.filter((F.col("status") == 300) & (F.col("created_at") >= _at(SINCE)) & (F.col("end_at") < _at(as_of))
-                           & (F.col("contract_days") > 0))
     cents = F.expr("sign(price) * ((4 * abs(price) + cast(2 * contract_days AS bigint)) "
                    "div (2 * cast(2 * contract_days AS bigint)))")
-    return (done.withColumn("contract_id", F.col("id"))
-            .join(_names_by_owner(attributes, "freight_id", "course").withColumnRenamed("freight_id", "contract_id"),
-                  "contract_id", "left")
+    return (build_categories(freights, attributes, codes, as_of)
             .join(_names_by_owner(attributes.filter("truck_deleted_at is null"), "company_id", "truck_model"),
                   "company_id", "left")
-            .join(_canonical(codes, "vehicle", "vehicle_id"), "vehicle_id", "left")
-            .join(_canonical(codes, "trailer", "supply_id"), "supply_id", "left")
-            .join(codes.select(F.col("id").alias("load_id"), "load"), "load_id", "left")
             .join(addresses.select(F.col("id").alias("origin"), "latitude", "longitude"), "origin", "left")
             .withColumn("price_day", cents / 100))
 
 
-def _named_contracts(spark: SparkSession, base: str, as_of: dt.datetime) -> DataFrame:
-    t = Tables(spark, base)
-    return build_named_contracts(t.freights, t.company_addresses, t.matching_attributes, t.freight_codes, as_of)
-
-
 def contract_features_job(spark: SparkSession, base: str, as_of: dt.datetime = AS_OF,
                           table: str = "contract_features") -> DataFrame:
     """Publish courses, truck models, vehicle, trailer, load, daily price and place of completed contracts."""
-    named = _named_contracts(spark, base, as_of).withColumn("courses", F.array_join("courses", ", "))
+    t = Tables(spark, base)
+    named = (build_named_contracts(t.freights, t.company_addresses, t.matching_attributes, t.freight_codes, as_of)
+             .withColumn("courses", F.array_join("courses", ", ")))
     overwrite_table(conform(named, "contract_id bigint, type int, courses string, truck_models array<string>, "
                                    "vehicle string, trailer string, load string, created_at timestamp_ntz, "
                                    "start_at timestamp_ntz, end_at timestamp_ntz, contract_days double, "
@@ -111,7 +114,9 @@ def contract_indicators(spark: SparkSession, base: str, as_of: dt.datetime = AS_
     courses = F.transform(F.coalesce("courses", F.array().cast("array<string>")), lambda course: pair(0, course))
     single = F.array(*[pair(k, F.col(name).cast("string")) for k, name in enumerate(CATEGORIES) if k])
     held = F.filter(F.concat(courses, single), lambda p: p["value"].isNotNull())
-    pairs = _named_contracts(spark, base, as_of).select("contract_id", F.explode_outer(held).alias("pair"))
+    t = Tables(spark, base)
+    contracts = build_categories(t.freights, t.matching_attributes, t.freight_codes, as_of)
+    pairs = computed_once(contracts.select("contract_id", F.explode_outer(held).alias("pair")))
     overwrite_table(build_vocabulary(pairs), vocabulary)
     words = spark.table(vocabulary)
     named = pairs.select("contract_id", F.element_at(F.array(*map(F.lit, CATEGORIES)), F.col("pair.category") + 1).alias("category"),
