@@ -19,6 +19,7 @@ from haulwise.session import computed_once
 
 CELL_DEGREES = [32 / 4 ** level for level in range(8)]  # powers of two, so that cells nest exactly; the last are 200 m wide
 KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180
+PLACES_PER_TASK = 1_000
 ROUNDING_KM = 0.002  # callers may round distances to metres and break ties by id
 
 
@@ -32,13 +33,13 @@ def _cell(degrees: float) -> dict[str, Column]:
 
 
 def _still_possible(pairs: DataFrame, latitude: Column, longitude: Column, degrees: float) -> DataFrame:
-    """Those of ``pairs`` (place, cell or spot with ``n`` points) that may hold one of the ``need`` nearest points.
+    """Those of ``pairs`` (numbered place, cell or spot with ``n`` points) that may hold one of the ``need`` nearest points.
 
     No point of a cell is farther from its centre than ``reach``. So ``need`` points lie within
     the distance at which the centres have that many, plus ``reach``.
     """
     reach = degrees * KM_PER_DEGREE
-    of_place = Window.partitionBy("place")
+    of_place = Window.partitionBy("place_id")
     counted = (pairs.withColumn("km", haversine_km(F.col("place.latitude"), F.col("place.longitude"), latitude, longitude))
                .withColumn("nearer", F.sum("n").over(of_place.orderBy("km"))))
     limit = F.min(F.when(F.col("nearer") >= F.col("need"), F.col("km"))).over(of_place)
@@ -65,14 +66,18 @@ def nearest_points(places: DataFrame, points: DataFrame) -> DataFrame:
     numbered = computed_once(running_totals(marked, ["part", "latitude", "longitude"], ["id"], {"number": "one"}))
     spots = computed_once(numbered.groupBy("part", "latitude", "longitude").agg(F.sum("n").alias("n")))
 
-    found = places.select("place", "part", "need")
+    found = computed_once(places.select(F.monotonically_increasing_id().alias("place_id"), "place", "part", "need"))
+    tasks = found.count() // PLACES_PER_TASK + 1
     inside = ["part"]
     for above, degrees in zip([None, *CELL_DEGREES], CELL_DEGREES):
         cells = spots.groupBy("part", *[c.alias(name) for name, c in _cell(degrees).items()]).agg(F.sum("n").alias("n"))
         if above:
             cells = cells.withColumns({"above_y": F.floor(F.col("y") / 4), "above_x": F.floor(F.col("x") / 4)})
-        near = _still_possible(found.join(cells, inside), (F.col("y") + 0.5) * degrees, (F.col("x") + 0.5) * degrees, degrees)
-        found = near.select("place", "part", "need", F.col("y").alias("above_y"), F.col("x").alias("above_x"))
+        pairs = found.join(cells, inside)
+        if not above:  # Rows are few here, but each place meets dozens of cells at every level below.
+            pairs = pairs.repartition(tasks, "place_id")
+        near = _still_possible(pairs, (F.col("y") + 0.5) * degrees, (F.col("x") + 0.5) * degrees, degrees)
+        found = near.select("place_id", "place", "part", "need", F.col("y").alias("above_y"), F.col("x").alias("above_x"))
         inside = ["part", "above_y", "above_x"]
     in_cells = spots.withColumns({f"above_{name}": c for name, c in _cell(CELL_DEGREES[-1]).items()})
     near = _still_possible(found.join(in_cells, inside), F.col("latitude"), F.col("longitude"), 0)

@@ -19,12 +19,12 @@ def able_drivers(demands: DataFrame, drivers: DataFrame, taken: DataFrame) -> Da
     """(demanded, driver_id) for each distinct set of courses in ``demands`` and each driver who holds all of them.
 
     Sets are few, as there are few courses, so drivers are matched with sets and not with contracts.
+    A driver meets only the sets whose first course is among the driver's own.
     """
-    sets = demands.select("demanded").distinct()
-    holders = (sets.select("demanded", F.explode("demanded").alias("course")).join(taken, "course")
-               .groupBy("demanded", "driver_id").agg(F.count("*").alias("held"))
-               .filter(F.col("held") == F.size("demanded")).select("demanded", "driver_id")
-               .join(drivers, "driver_id", "left_semi"))
+    sets = demands.select("demanded").distinct().filter(F.size("demanded") > 0).withColumn("course", F.element_at("demanded", 1))
+    held = taken.join(drivers, "driver_id", "left_semi").groupBy("driver_id").agg(F.collect_set("course").alias("held"))
+    holders = (held.select("driver_id", "held", F.explode("held").alias("course")).join(F.broadcast(sets), "course")
+               .filter(F.size(F.array_except("demanded", "held")) == 0))
     anybody = drivers.select(F.array().cast("array<string>").alias("demanded"), "driver_id")
     return holders.select("demanded", "driver_id").union(anybody)
 

@@ -3,7 +3,9 @@
 import math
 import random
 
+from haulwise.operators import nearest
 from haulwise.operators.nearest import nearest_points
+from haulwise.plans.shortlist import able_drivers
 
 
 def _km(a, b):
@@ -44,3 +46,21 @@ def test_no_points_or_no_places(spark):
     points = spark.createDataFrame([("a", 1, 0.0, 0.0)], "part string, id int, latitude double, longitude double")
     assert nearest_points(places, points.limit(0)).count() == 0
     assert nearest_points(places.limit(0), points).count() == 0
+
+
+def test_places_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "PLACES_PER_TASK", 3)
+    places = spark.range(40).selectExpr("struct(id, id * 1D AS latitude, id * 2D AS longitude) AS place", "1 AS part", "2L AS need")
+    points = spark.range(60).selectExpr("1 AS part", "id", "id * 1D AS latitude", "id * 2D AS longitude")
+    found = nearest_points(places, points).selectExpr("place.id AS place", "id", "km").collect()
+    assert {(r.place, r.id) for r in found if r.km == 0} == {(i, i) for i in range(40)}
+
+
+def test_able_drivers_hold_all_courses_and_are_not_dealt_by_course(spark):
+    demands = spark.createDataFrame([(["a", "b"],), (["a", "b"],), (["b"],), (["c"],), ([],)], "demanded array<string>")
+    drivers = spark.createDataFrame([(1,), (2,), (3,)], "driver_id long")
+    taken = spark.createDataFrame([(1, "a"), (1, "b"), (2, "b"), (3, "a"), (9, "b")], "driver_id long, course string")
+    found = able_drivers(demands, drivers, taken)
+    assert sorted((*r.demanded, r.driver_id) for r in found.collect() if r.demanded) == [("a", "b", 1), ("b", 1), ("b", 2)]
+    assert sorted(r.driver_id for r in found.collect() if not r.demanded) == [1, 2, 3]
+    assert "hashpartitioning(course" not in found._jdf.queryExecution().executedPlan().toString()
