@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from haulwise.functions.text import blank_to_null, tier_label, trim_upper
 from haulwise.functions.time import completed_months, completed_years
-from haulwise.operators.ml import kmeans_named_tiers
+from haulwise.operators.ml import best_items, kmeans_named_tiers
 from haulwise.operators.quantiles import dense_rank_desc
 from haulwise.operators.scalars import attach_scalars
 from haulwise.operators.schema import conform
@@ -213,12 +213,10 @@ def build_recommendations(feedback: DataFrame, k: int = 10, seed: int = 42, rank
              .select("u", "i", F.col("score").cast("float").alias("r")))
     model = ALS(userCol="u", itemCol="i", ratingCol="r", implicitPrefs=True, rank=rank, maxIter=max_iter,
                 regParam=reg, alpha=alpha, seed=seed, coldStartStrategy="drop", nonnegative=False).fit(train)
-    recs = model.recommendForAllUsers(k).select("u", F.posexplode("recommendations").alias("pos", "rec"))
-    ranked = (recs.select("u", F.col("rec.i").alias("i"), F.col("rec.rating").cast("double").alias("score"))
-              .join(items, "i").join(users, "u"))
-    from pyspark.sql import Window
-    w = Window.partitionBy("driver_id").orderBy(F.col("score").desc(), F.col("company_id"))
-    return ranked.withColumn("rank", F.row_number().over(w)).select("driver_id", "rank", "company_id", "score")
+    drivers = model.userFactors.join(users, F.col("id") == F.col("u")).select(F.col("driver_id").alias("id"), "features")
+    carriers = model.itemFactors.join(items, F.col("id") == F.col("i")).select(F.col("company_id").alias("id"), "features")
+    return best_items(drivers, carriers, k).select(
+        F.col("user").alias("driver_id"), "rank", F.col("item").alias("company_id"), "score")
 
 
 def recommend(spark: SparkSession, base: str) -> DataFrame:

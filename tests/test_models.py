@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from haulwise.operators import ml
 from haulwise.plans import facts, fraud, matching, onboarding, reduction, volume
 from haulwise.sources.catalog import sql_catalog, warehouse_scan
 from haulwise.sources.sinks import overwrite_table
@@ -139,3 +140,24 @@ def test_sql_files_may_call_label_functions(spark, tmp_path):
         (1, "Diária", "application"), (2, "Coleta/Entrega", "selected"), (3, "Ajudante", "completed"), (4, "Viagem", None), (5, None, None)]
     facts.register_label_functions(spark, {1: "driver's day"})
     assert spark.sql("SELECT freights_type(1)").first()[0] == "driver's day"
+
+
+def test_best_items_equal_full_comparison(spark, monkeypatch):
+    monkeypatch.setattr(ml, "USERS_PER_BLOCK", 30)
+    monkeypatch.setattr(ml, "ITEMS_PER_BLOCK", 7)
+    monkeypatch.setattr(ml, "ITEMS_PER_TASK", 60)
+    draw = np.random.default_rng(3)
+    users = draw.integers(-9, 9, (150, 4)).astype(float)
+    users[5] = 0
+    items = draw.integers(-9, 9, (200, 4)) * draw.choice([1.0, 8.0], (200, 1))
+    frame = lambda rows: spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "id long, features array<float>")
+    found = {}
+    for r in ml.best_items(frame(users), frame(items), 5).collect():
+        assert r.score == users[r.user] @ items[r.item]
+        found.setdefault(r.user, []).append((r["rank"], r.score, r.item))
+    for u, scores in enumerate(users @ items.T):
+        ranks, best, chosen = zip(*sorted(found[u]))
+        assert ranks == (1, 2, 3, 4, 5) and len(set(chosen)) == 5
+        assert list(best) == sorted(scores, reverse=True)[:5]
+    assert ml.best_items(frame(users), frame(items[:3]), 5).count() == 450
+    assert ml.best_items(frame(users), frame(items).limit(0), 5).count() == 0
