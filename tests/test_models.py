@@ -157,7 +157,15 @@ def test_best_items_equal_full_comparison(spark, monkeypatch):
         found.setdefault(r.user, []).append((r["rank"], r.score, r.item))
     for u, scores in enumerate(users @ items.T):
         ranks, best, chosen = zip(*sorted(found[u]))
-        assert ranks == (1, 2, 3, 4, 5) and len(set(chosen)) == 5
-        assert list(best) == sorted(scores, reverse=True)[:5]
+        assert ranks == (1, 2, 3, 4, 5)
+        assert list(zip(best, chosen)) == sorted(zip(scores, range(200)), key=lambda x: (-x[0], x[1]))[:5]
     assert ml.best_items(frame(users), frame(items[:3]), 5).count() == 450
     assert ml.best_items(frame(users), frame(items).limit(0), 5).count() == 0
+
+
+def test_drivers_without_likes_get_the_first_carriers(spark):
+    draw = random.Random(5)
+    likes = [(d, c, 1) for d in range(100, 160) for c in range(20, 50) if draw.random() < 0.3]
+    feedback = spark.createDataFrame([*likes, (9, 30, -1)], "driver_id long, company_id long, score long")
+    found = matching.build_recommendations(feedback).filter("driver_id = 9").orderBy("rank").collect()
+    assert [(r.company_id, r.score) for r in found] == [(c, 0.0) for c in range(20, 30)]
