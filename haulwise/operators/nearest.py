driver_shortlist_job: drop cells out of reach before the shuffle

Symptom: driver_shortlist_job shuffled over three times as much as it read; most of it was pairs of places and map cells, and counts of drivers per cell.
Evidence: Over 0.03 GB, the exchanges by place carried up to 338,000 rows a level for 2,452 places, each with the whole place and its list of courses; the list of able drivers was built twice to join it with itself.
Fix: A place passes on the distance within which it has enough drivers, so cells beyond it go before the rows are shuffled; cells reach half their diagonal only. A number stands for a set of courses, and a window replaces the self-join. No new broadcasts.
Effect: at 1 GB of input CPU 976 -> 539 s, shuffle 1.31 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.14 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 246 -> 311 MB; at 6 GB of input CPU 1944 -> 1744 s, shuffle 9.00 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 638 -> 386 MB; with hot keys, at 1 GB of input CPU 639 -> 702 s, shuffle 1.27 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.14 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 246 -> 310 MB.

@@ -35,16 +35,17 @@ def _cell(degrees: float) -> dict[str, Column]:
 def _still_possible(pairs: DataFrame, latitude: Column, longitude: Column, degrees: float) -> DataFrame:
     """Those of ``pairs`` (numbered place, cell or spot with ``n`` points) that may hold one of the ``need`` nearest points.
 
-    No point of a cell is farther from its centre than ``reach``. So ``need`` points lie within
-    the distance at which the centres have that many, plus ``reach``.
+    No point of a cell is farther from its centre than half its diagonal, ``reach``. So ``need`` points
+    lie ``within`` the distance at which the centres have that many, plus ``reach``. What the level
+    above already knows to be farther is dropped before the rows of a place are brought together.
     """
-    reach = degrees * KM_PER_DEGREE
+    reach = degrees / math.sqrt(2) * KM_PER_DEGREE
+    possible = F.col("within").isNull() | (F.col("km") <= F.col("within") + reach + ROUNDING_KM)
     of_place = Window.partitionBy("place_id")
-    counted = (pairs.withColumn("km", haversine_km(F.col("place.latitude"), F.col("place.longitude"), latitude, longitude))
+    counted = (pairs.withColumn("km", haversine_km(F.col("from_latitude"), F.col("from_longitude"), latitude, longitude)).filter(possible)
                .withColumn("nearer", F.sum("n").over(of_place.orderBy("km"))))
     limit = F.min(F.when(F.col("nearer") >= F.col("need"), F.col("km"))).over(of_place)
-    return (counted.withColumn("limit", limit)
-            .filter(F.col("limit").isNull() | (F.col("km") <= F.col("limit") + 2 * reach + ROUNDING_KM)))
+    return counted.withColumn("within", F.least("within", limit + reach)).filter(possible)
 
 
 def nearest_points(places: DataFrame, points: DataFrame) -> DataFrame:
@@ -57,17 +58,21 @@ def nearest_points(places: DataFrame, points: DataFrame) -> DataFrame:
     must be usable. Many ids at one spot are never gathered: they are numbered there, and a place
     reads only the first ``need`` of them.
     """
-    points = points.select("part", "id", "latitude", "longitude").distinct()
-    # An id counts once, at one of its points: its nearest one is no farther.
+    # An id counts once, at one of its points: its nearest one is no farther. Repeated points are left out.
+    of_id = Window.partitionBy("part", "id").orderBy("latitude", "longitude")
     spot = F.struct("latitude", "longitude")
-    counted_at = points.groupBy("part", "id").agg(F.min(spot).alias("counted_at"))
-    marked = points.join(counted_at, ["part", "id"]).select(
-        "part", "latitude", "longitude", "id", (spot == F.col("counted_at")).cast("long").alias("n"), F.lit(1).alias("one"))
+    marked = (points.filter("id is not null").withColumns({"previous": F.lag(spot).over(of_id), "number": F.row_number().over(of_id)})
+              .filter(~F.col("previous").eqNullSafe(spot))
+              .select("part", "latitude", "longitude", "id", (F.col("number") == 1).cast("long").alias("n"), F.lit(1).alias("one")))
     numbered = computed_once(running_totals(marked, ["part", "latitude", "longitude"], ["id"], {"number": "one"}))
-    spots = computed_once(numbered.groupBy("part", "latitude", "longitude").agg(F.sum("n").alias("n")))
-
-    found = computed_once(places.select(F.monotonically_increasing_id().alias("place_id"), "place", "part", "need"))
-    tasks = found.count() // PLACES_PER_TASK + 1
+    spots = computed_once(numbered.groupBy("part", "latitude", "longitude").agg(F.sum("n").alias("n"), F.count("*").alias("ids")))
+
+    places = computed_once(places.select(F.monotonically_increasing_id().alias("place_id"), "place", "part", "need"))
+    tasks = places.count() // PLACES_PER_TASK + 1
+    # Each place meets dozens of cells at every level, so only what the search needs goes along.
+    searched = ["place_id", "from_latitude", "from_longitude", "part", "need", "within"]
+    found = places.select("*", F.col("place.latitude").alias("from_latitude"), F.col("place.longitude").alias("from_longitude"),
+                          F.lit(None).cast("double").alias("within")).select(searched)
     inside = ["part"]
     for above, degrees in zip([None, *CELL_DEGREES], CELL_DEGREES):
         cells = spots.groupBy("part", *[c.alias(name) for name, c in _cell(degrees).items()]).agg(F.sum("n").alias("n"))
@@ -77,13 +82,14 @@ def nearest_points(places: DataFrame, points: DataFrame) -> DataFrame:
         if not above:  # Rows are few here, but each place meets dozens of cells at every level below.
             pairs = pairs.repartition(tasks, "place_id")
         near = _still_possible(pairs, (F.col("y") + 0.5) * degrees, (F.col("x") + 0.5) * degrees, degrees)
-        found = near.select("place_id", "place", "part", "need", F.col("y").alias("above_y"), F.col("x").alias("above_x"))
+        found = near.select(*searched, F.col("y").alias("above_y"), F.col("x").alias("above_x"))
         inside = ["part", "above_y", "above_x"]
     in_cells = spots.withColumns({f"above_{name}": c for name, c in _cell(CELL_DEGREES[-1]).items()})
     near = _still_possible(found.join(in_cells, inside), F.col("latitude"), F.col("longitude"), 0)
 
     # Numbers with equally many binary digits share a key, so a place meets at most twice as many ids as it needs.
-    digits = F.explode(F.sequence(F.lit(1), F.length(F.bin("need"))))
-    wanted = near.select("place", "part", "need", "latitude", "longitude", "km", digits.alias("digits"))
+    digits = F.explode(F.sequence(F.lit(1), F.length(F.bin(F.least("need", "ids")))))
+    wanted = near.select("place_id", "part", "need", "latitude", "longitude", "km", digits.alias("digits"))
     return (wanted.join(numbered.withColumn("digits", F.length(F.bin("number"))), ["part", "latitude", "longitude", "digits"])
-            .filter("number <= need").groupBy("place", "id").agg(F.min("km").alias("km")))
+            .filter("number <= need").select("place_id", "id", "km").join(places.select("place_id", "place"), "place_id")
+            .groupBy("place_id", "place", "id").agg(F.min("km").alias("km")).drop("place_id"))

@@ -16,17 +16,17 @@ OPEN, ACTIVE, HOME = 100, 1, 0
 
 
 def able_drivers(demands: DataFrame, drivers: DataFrame, taken: DataFrame) -> DataFrame:
-    """(demanded, driver_id) for each distinct set of courses in ``demands`` and each driver who holds all of them.
+    """Each distinct row of ``demands`` with the driver_id of each driver who holds all courses of its set ``demanded``.
 
     Sets are few, as there are few courses, so drivers are matched with sets and not with contracts.
-    A driver meets only the sets whose first course is among the driver's own.
+    A driver meets only the sets whose first course is among the driver's own, and the empty set.
     """
-    sets = demands.select("demanded").distinct().filter(F.size("demanded") > 0).withColumn("course", F.element_at("demanded", 1))
-    held = taken.join(drivers, "driver_id", "left_semi").groupBy("driver_id").agg(F.collect_set("course").alias("held"))
-    holders = (held.select("driver_id", "held", F.explode("held").alias("course")).join(F.broadcast(sets), "course")
-               .filter(F.size(F.array_except("demanded", "held")) == 0))
-    anybody = drivers.select(F.array().cast("array<string>").alias("demanded"), "driver_id")
-    return holders.select("demanded", "driver_id").union(anybody)
+    none = F.lit("")
+    sets = demands.distinct().withColumn("course", F.coalesce(F.get("demanded", 0), none))
+    held = taken.groupBy("driver_id").agg(F.collect_set("course").alias("held"))
+    drivers = drivers.join(held, "driver_id", "left").withColumn("held", F.coalesce("held", F.array().cast("array<string>")))
+    return (drivers.withColumn("course", F.explode(F.array_union("held", F.array(none)))).join(F.broadcast(sets), "course")
+            .filter(F.size(F.array_except("demanded", "held")) == 0).select(*demands.columns, "driver_id"))
 
 
 def build_driver_shortlist(freights: DataFrame, company_addresses: DataFrame, drivers: DataFrame, driver_addresses: DataFrame,
@@ -39,24 +39,27 @@ def build_driver_shortlist(freights: DataFrame, company_addresses: DataFrame, dr
     named = named_courses(attributes)
     courses = (named.filter("freight_id is not null").groupBy(F.col("freight_id").alias("contract_id"))
                .agg(F.sort_array(F.collect_set("course")).alias("demanded")))
-    taken = named.filter("driver_id is not null").select("driver_id", "course").distinct()
+    taken = named.filter("driver_id is not null").select("driver_id", "course")
     blocked = marks.filter("mark = 'block' and deleted_at is null and driver_id is not null").select("company_id", "driver_id").distinct()
     origins = company_addresses.filter(usable_coordinates()).select(F.col("id").alias("origin"), "latitude", "longitude").distinct()
     contracts = computed_once(
         freights.filter(F.col("status") == OPEN).select(F.col("id").alias("contract_id"), "company_id", "origin").distinct()
         .join(origins, "origin").join(courses, "contract_id", "left")
         .withColumn("demanded", F.coalesce("demanded", F.array().cast("array<string>")))
-        .select("contract_id", F.struct("company_id", "latitude", "longitude", "demanded").alias("place")))
+        .select("contract_id", "company_id", "latitude", "longitude", "demanded"))
+    # Every able driver is listed for each set of courses, so a number stands for the set.
+    sets = computed_once(contracts.select("demanded").distinct().select("demanded", F.monotonically_increasing_id().alias("part")))
+    contracts = contracts.join(sets, "demanded").select("contract_id", F.struct("company_id", "latitude", "longitude", "part").alias("place"))
 
     # Contracts of one carrier from one address with the same demands share a list.
     # As many more drivers are looked up as the carrier has blocked, so that enough remain.
     blocks = blocked.groupBy("company_id").agg(F.count("*").alias("blocks"))
-    places = (contracts.select("place", F.col("place.company_id").alias("company_id"), F.col("place.demanded").alias("part")).distinct()
+    places = (contracts.select("place", F.col("place.company_id").alias("company_id"), "place.part").distinct()
               .join(blocks, "company_id", "left").select("place", "part", (F.lit(k) + F.coalesce("blocks", F.lit(0))).alias("need")))
     active = drivers.filter(F.col("status") == ACTIVE).select(F.col("id").alias("driver_id")).distinct()
     homes = driver_addresses.filter((F.col("type") == HOME) & usable_coordinates()).select("driver_id", "latitude", "longitude")
-    points = able_drivers(contracts.select("place.demanded"), active, taken).join(homes, "driver_id").select(
-        F.col("demanded").alias("part"), F.col("driver_id").alias("id"), "latitude", "longitude")
+    points = able_drivers(sets, active, taken).join(homes, "driver_id").select(
+        "part", F.col("driver_id").alias("id"), "latitude", "longitude")
 
     near = nearest_points(places, points).select(
         "place", F.col("place.company_id").alias("company_id"), F.col("id").alias("driver_id"), F.round("km", 3).alias("km"))

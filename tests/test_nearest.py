@@ -3,6 +3,8 @@
 import math
 import random
 
+from pyspark.sql import functions as F
+
 from haulwise.operators import nearest
 from haulwise.operators.nearest import nearest_points
 from haulwise.plans.shortlist import able_drivers
@@ -48,6 +50,23 @@ def test_no_points_or_no_places(spark):
     assert nearest_points(places.limit(0), points).count() == 0
 
 
+def test_points_without_id_or_part_count_for_nobody(spark):
+    places = spark.createDataFrame([((1, 0.0, 0.0), "a", 2), ((2, 0.0, 0.0), None, 2)],
+                                   "place struct<name:int,latitude:double,longitude:double>, part string, need int")
+    points = spark.createDataFrame([("a", None, 0.0, 0.0), (None, 1, 0.0, 0.0), ("a", 2, 0.0, 1.0), ("a", 2, 0.0, 1.0), ("a", 3, 0.0, 2.0)],
+                                   "part string, id int, latitude double, longitude double")
+    assert sorted((r.place.name, r.id) for r in nearest_points(places, points).collect()) == [(1, 2), (1, 3)]
+
+
+def test_cells_known_to_be_too_far_are_dropped_before_they_are_shuffled(spark):
+    cells = spark.range(9).selectExpr("id % 3 AS place_id", "0D AS from_latitude", "0D AS from_longitude", "1L AS need", "1L AS n",
+                                      "300D AS within", "id * 1D AS latitude", "0D AS longitude")
+    near = nearest._still_possible(cells, F.col("latitude"), F.col("longitude"), 0)
+    _, below_shuffle = near._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(place_id")
+    assert "Filter" in below_shuffle
+    assert sorted((r.place_id, r.latitude) for r in near.collect()) == [(0, 0.0), (1, 1.0), (2, 2.0)]
+
+
 def test_places_are_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(nearest, "PLACES_PER_TASK", 3)
     places = spark.range(40).selectExpr("struct(id, id * 1D AS latitude, id * 2D AS longitude) AS place", "1 AS part", "2L AS need")
@@ -64,3 +83,12 @@ def test_able_drivers_hold_all_courses_and_are_not_dealt_by_course(spark):
     assert sorted((*r.demanded, r.driver_id) for r in found.collect() if r.demanded) == [("a", "b", 1), ("b", 1), ("b", 2)]
     assert sorted(r.driver_id for r in found.collect() if not r.demanded) == [1, 2, 3]
     assert "hashpartitioning(course" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_able_drivers_keep_the_number_of_their_set_and_are_shuffled_by_driver_only(spark):
+    demands = spark.createDataFrame([(["a", "b"], 7), ([], 8)], "demanded array<string>, part long")
+    drivers = spark.createDataFrame([(1,), (2,), (None,)], "driver_id long")
+    taken = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "a"), (None, "a"), (2, None)], "driver_id long, course string")
+    found = able_drivers(demands, drivers.filter("driver_id is not null"), taken)
+    assert sorted((r.part, r.driver_id) for r in found.collect()) == [(7, 1), (8, 1), (8, 2)]
+    assert "Union" not in found._jdf.queryExecution().executedPlan().toString()
