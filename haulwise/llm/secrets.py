op2_secrets: search for plain words before trying patterns

Symptom: Scanning documents for secrets took 362 seconds of Python CPU per GB.
Evidence: On 8,000 documents nearly all of the time went into patterns tried at every character: 4.8 s for sensitive words, 1.8 s for assignments and 0.7 s for hex numbers, to find 315 places.
Fix: A plain search finds where a word like "key" or "pass" stands, and the patterns are tried only there. Access keys and hex numbers are looked for only inside the long strings that are listed anyway.
Effect: at 0.6 GB of input CPU 403 -> 145 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2692 -> 624 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 66 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 167 -> 117 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -37,6 +37,8 @@ WORDS = ("auth authorization bearer credential credentials key keys login pass p
 PART = rf"(?:(?<![A-Za-z])(?i:{'|'.join(WORDS)})|(?<=[a-z])(?:{'|'.join(w.capitalize() for w in WORDS)}))(?![a-z])"
 #: The head of a key block, or a word that announces secrets and the bracket that it opens, if any.
 SENSITIVE = re.compile(rf"(-----)BEGIN [A-Z0-9 ]{{0,40}}KEY[A-Z ]{{0,10}}-----|{PART}(?=(?:[^\[({{]{{0,{REACH}}}([\[({{]))?)", re.A)
+#: What each match of ``ASSIGN`` and ``SENSITIVE`` begins with, in lower case.
+BEGINNINGS = ["-----begin", "api", *(w for w in WORDS if not any(w != v and w.startswith(v) for v in WORDS))]
 CLOSING = {"-----": "-----END", "[": "]", "(": ")", "{": "}"}
 STRING = re.compile(r"[A-Za-z0-9+/_=.-]{16,}")
 #: A sensitive name that is set without a space, as in ``AUTH_KEY=...``.
@@ -98,16 +100,37 @@ def is_address(text: str, start: int) -> bool:
     return text.startswith(("//", "www."), start) or text.endswith(("@", "://"), 0, start)
 
 
-def announced_strings(text: str) -> Iterator[tuple[int, int]]:
-    """(start, end) of all long strings in a sensitive context, across line breaks.
+def beginnings(text: str) -> list[int]:
+    """Where in ``text`` one of ``BEGINNINGS`` stands, in any case.
+
+    Most texts have none. Searching for plain words is far faster than trying a pattern at every character.
+    """
+    small, found = text.replace("\u0130", "I").lower(), []  # the only letter that becomes two in lower case
+    for word in BEGINNINGS:
+        start = small.find(word)
+        while start >= 0:
+            found.append(start)
+            start = small.find(word, start + 1)
+    return sorted(found)
+
+
+def matches_at(pattern: re.Pattern[str], text: str, starts: Iterable[int]) -> Iterator[re.Match[str]]:
+    """The matches that ``pattern.finditer`` gives if none begins elsewhere than at ``starts``, which ascend."""
+    end = 0
+    for start in starts:
+        if start >= end and (m := pattern.match(text, start)):
+            end = m.end()
+            yield m
+
+
+def announced_strings(text: str, strings: Iterable[tuple[int, int]], words: Iterator[re.Match[str]]) -> Iterator[tuple[int, int]]:
+    """(start, end) of those long ``strings`` that are in a sensitive context, across line breaks.
 
     The context reaches a little beyond each sensitive word and each string in it, and
     to the end of a list or key block that begins there.
     """
-    words = SENSITIVE.finditer(text)
     word, reach, closed = next(words, None), -1, -1
-    for m in STRING.finditer(text):
-        start, end = m.span()
+    for start, end in strings:
         while word and word.end() <= start:
             opening = 1 if word[1] else 2
             if word[opening] and word.start(opening) >= closed:
@@ -132,11 +155,13 @@ def find_secrets(text: str, novel_share: float = NOVEL_SHARE) -> list[tuple[int,
     made of words, and it adds at least ``novel_share`` of what a random string would to
     the text around.
     """
-    found = [(m.start(), "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-    found += [(m.start(), "access", m.end()) for m in ACCESS.finditer(text)]
-    found += [(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
+    starts, strings = beginnings(text), [m.span() for m in STRING.finditer(text)]
+    found = [(m.start(), "assign", m.end()) for m in matches_at(ASSIGN, text, starts) if len(m[2]) >= 6]
+    for span in strings:  # the characters of access keys and hex numbers are among theirs
+        found += [(m.start(), "access", m.end()) for m in ACCESS.finditer(text, *span)]
+        found += [(m.start(), "hex", m.end()) for m in HEX.finditer(text, *span)]
     known, next_known, covered = sorted((start, end) for start, _, end in found), 0, 0
-    for start, end in announced_strings(text):
+    for start, end in announced_strings(text, strings, matches_at(SENSITIVE, text, starts)):
         while next_known < len(known) and known[next_known][0] < end:
             covered = max(covered, known[next_known][1])
             next_known += 1
