op1_toxicity: score only the features that the model weighs

Symptom: Scoring documents for toxicity took most of the job's CPU time, nearly all of it in Python.
Evidence: A document has about 580 hashed features. Each was hashed in a Python loop, and then all 2,000 features of both models were compared with all of the document's.
Fix: Hashes are taken in bulk, those without a weight are dropped at once, and the few that remain are looked up in the sorted model.
Effect: at 0.6 GB of input CPU 494 -> 430 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 2914 -> 2267 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 62 -> 46 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 321 -> 289 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -29,15 +29,18 @@ FOLDS = 3
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 
-def features(text: str | None) -> np.ndarray:
-    """Sorted 32-bit hashes of the distinct words, marks and word beginnings of ``text``."""
+def features(text: str | None, among: set[int] | None = None) -> np.ndarray:
+    """Sorted 32-bit hashes of the distinct words, marks and word beginnings of ``text``, if given only those ``among`` some."""
     words = set(TOKEN.findall((text or "").lower()))
-    words |= {w[:k] + "*" for w in words for k in (4, 5) if len(w) > k}
-    return np.unique(np.fromiter((crc32(w.encode()) for w in words), np.uint32, len(words)))
+    words |= {w[:k] + "*" for k in (4, 5) for w in words if len(w) > k}
+    hashes = set(map(crc32, map(str.encode, words)))
+    if among is not None:
+        hashes &= among
+    return np.sort(np.fromiter(hashes, np.uint32, len(hashes)))
 
 
 class Link(NamedTuple):
-    """One category's model: weights of hashed features, of earlier categories, and the intercept last."""
+    """One category's model: weights of hashed features (sorted), of earlier categories, and the intercept last."""
 
     hashes: np.ndarray
     weights: np.ndarray
@@ -45,7 +48,10 @@ class Link(NamedTuple):
 
     def probability(self, found: Sequence[np.ndarray], earlier: np.ndarray) -> np.ndarray:
         """The category's probability for each row; ``earlier`` has a column per earlier category."""
-        known = [self.weights[np.isin(self.hashes, row, assume_unique=True)].sum() for row in found]
+        known = []
+        for row in found:  # searching for a row's few features beats comparing all of the model's
+            first, end = (np.searchsorted(self.hashes, row, side) for side in ("left", "right"))
+            known.append(self.weights[first[first < end]].sum())
         return sigmoid(np.array(known, float) + np.column_stack([earlier, np.ones(len(found))]) @ self.dense)
 
 
@@ -122,10 +128,12 @@ def _telling_features(sample: DataFrame, categories: int) -> list[int]:
 
 def category_probabilities(text: Column | str, chain: Sequence[Link]) -> Column:
     """An array with the probability of each category of ``chain``, for any text; null counts as empty."""
+    weighed = {h for link in chain for h in link.hashes.tolist()}
+
     def score(texts: pd.Series) -> pd.Series:
         out = []
         for part in range(0, len(texts), 256):
-            found = [features(t) for t in texts.iloc[part:part + 256]]
+            found = [features(t, weighed) for t in texts.iloc[part:part + 256]]
             earlier = np.zeros((len(found), 0))
             for link in chain:
                 earlier = np.column_stack([earlier, link.probability(found, earlier)])
